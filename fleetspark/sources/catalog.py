@@ -169,6 +169,8 @@ CONTRACTS: dict[str, TableContract] = {
 }
 
 CATALOG_KEYS: tuple[str, ...] = tuple(CONTRACTS)
+# Request and reading tables that scoring jobs take as input (no cleaning contract).
+INPUT_KEYS: tuple[str, ...] = ("battery_readings", "vehicle_requests", "asset_lookups", "carbon_requests")
 
 
 def table_path(data_dir: str, key: str, fmt: str = "parquet") -> str:
@@ -201,14 +203,14 @@ def load_dataset(spark: SparkSession, data_dir: str, key: str, fmt: str = "parqu
     """Read one catalog table by key. Parquet keeps its stored types; CSV is
     read as text with a header and declared numeric columns are typed when
     all their values convert. Unknown key: KeyError; no file: FileNotFoundError."""
-    if key not in CONTRACTS:
-        raise KeyError(f"unknown catalog key {key!r}; known: {', '.join(CATALOG_KEYS)}")
+    if key not in CONTRACTS and key not in INPUT_KEYS:
+        raise KeyError(f"unknown catalog key {key!r}; known: {', '.join(CATALOG_KEYS + INPUT_KEYS)}")
     path = table_path(data_dir, key, fmt)
     if "://" not in path and not os.path.exists(path):
         raise FileNotFoundError(path)
     if fmt == "csv":
         df = spark.read.csv(path, header=True, escape='"', multiLine=True)
-        return _apply_declared_types(df, CONTRACTS[key])
+        return _apply_declared_types(df, CONTRACTS.get(key))
     return spark.read.format(fmt).load(path)
 
 
