@@ -331,3 +331,54 @@ def metadata(result: TrainResult, version: str, metric_rows: list, screen_rows:
         "settings": {"forest": result.task.forest, "boosted": result.task.boosted},
     }, default=str, indent=2)
 
+
+
+# ---------------------------------------------------------------- target audit
+
+INDEX_COLUMNS = ("PCR", "UIR", "TPI", "MBF", "ADS", "OHI", "CMES", "UER")
+COMPOSITE_INDEX_SUBSET = ("PCR", "UIR", "TPI", "MBF", "ADS", "OHI", "CMES", "UER", "Health_Score",
+                          "Predictive_Score", "Severity_Score", "Maintenance_Level_Code", "Maintenance_Severity_ID")
+
+
+def correlation_matrix(df: DataFrame, columns) -> DataFrame:
+    """Pearson r of every ordered pair over rows where both are non-null and
+    not NaN; 1.0 on the diagonal; 0.0 when undefined. One aggregate computes
+    each unordered pair once."""
+    cols = [c for c in columns if c in df.columns]
+    v = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    aggs = []
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    for i, (a, b) in enumerate(pairs):
+        aggs += [F.regr_sxy(v[a], v[b]).alias(f"xy{i}"), F.regr_sxx(v[a], v[b]).alias(f"xx{i}"),
+                 F.regr_syy(v[a], v[b]).alias(f"yy{i}")]
+    wide = df.agg(*aggs) if aggs else df.sparkSession.range(1)
+    entries = []
+    for a in cols:
+        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"), F.lit(1.0).alias("r")))
+    for i, (a, b) in enumerate(pairs):
+        r = F.coalesce(F.try_divide(F.col(f"xy{i}"), F.sqrt(F.col(f"xx{i}") * F.col(f"yy{i}"))), F.lit(0.0))
+        r = F.when(F.isnan(r), F.lit(0.0)).otherwise(r)
+        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
+        entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
+    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def complete_rows(df: DataFrame, columns) -> DataFrame:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & nan_to_null(F.col(c).cast("double")).isNotNull()
+    return df.where(cond)
+
+
+def least_squares_r2(df: DataFrame, target: str, features) -> tuple[int, float | None]:
+    """In-sample R^2 of an ordinary least-squares fit with intercept over the
+    rows where the target and every feature are present (MLlib normal
+    equations: one distributed pass)."""
+    rows = complete_rows(df, [target, *features])
+    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        rows.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias("label")))
+    n = data.count()
+    if n < 2:
+        return n, None
+    fit = LinearRegression(regParam=0.0, standardization=False, solver="normal").fit(data)
+    return n, float(fit.summary.r2)

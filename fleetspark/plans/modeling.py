@@ -351,3 +351,60 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.groupBy("target", "algorithm").agg(
         round_half_even(F.avg("mae"), 5).alias("cv_mae_mean"),
         round_half_even(F.stddev_pop("mae"), 5).alias("cv_mae_std"))
+
+
+# ---------------------------------------------------------------- target audit
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetspark.plans._io import raw
+
+    return M.correlation_matrix(raw(spark, data_dir, "fleet_readiness"), M.INDEX_COLUMNS + (M.READINESS_TASK.target,))
+
+
+def target_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R^2 of least-squares fits of the readiness score on named subsets."""
+    from fleetspark.plans._io import raw
+
+    fleet = raw(spark, data_dir, "fleet_readiness")
+    rows = []
+    for name, subset in (("composite_index", M.COMPOSITE_INDEX_SUBSET), ("model_features", M.READINESS_NUMERIC)):
+        n, r2 = M.least_squares_r2(fleet, M.READINESS_TASK.target, [c for c in subset if c in fleet.columns])
+        rows.append((name, n, r2))
+    # Two rows, one per subset.
+    return spark.createDataFrame(rows, "subset string, n_rows bigint, r2 double")
+
+
+def composite_formula_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well simple composites of the index columns track the readiness
+    score: plain mean, mean of min-max normalised columns, and a weighted mean
+    with least-squares weights; Pearson r and R^2 of each over complete rows."""
+    from fleetspark.plans._io import raw
+
+    fleet = raw(spark, data_dir, "fleet_readiness")
+    target = M.READINESS_TASK.target
+    cols = [c for c in M.INDEX_COLUMNS if c in fleet.columns]
+    rows = M.complete_rows(fleet, [target, *cols])
+    ext = rows.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(c) for c in cols])
+    s = ext.select(F.struct(*cols).alias("s")).scalar()
+    plain = sum((F.col(c) for c in cols), F.lit(0.0)) / F.lit(float(len(cols)))
+    norm = sum(((F.col(c) - s.getField(c).getField("lo")) /
+                F.when(s.getField(c).getField("hi") > s.getField(c).getField("lo"),
+                       s.getField(c).getField("hi") - s.getField(c).getField("lo"))
+                for c in cols), F.lit(0.0)) / F.lit(float(len(cols)))
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(
+        rows.select(*cols, F.col(target).alias("label")))
+    fit = LinearRegression(regParam=0.0, standardization=False, solver="normal").fit(data)
+    weights = fit.coefficients.toArray().tolist()
+    weighted = sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights, cols)), F.lit(float(fit.intercept)))
+    y = F.col(target)
+    out = []
+    for name, comp in (("plain_average", plain), ("normalised_average", norm), ("weighted_least_squares", weighted)):
+        out.append(rows.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.try_divide(F.regr_sxy(y, comp), F.sqrt(F.regr_sxx(y, comp) * F.regr_syy(y, comp))).alias("pearson_r"),
+            F.regr_r2(y, comp).alias("r2"),
+        ).select(F.lit(name).alias("formula"), "n_rows", "pearson_r", "r2"))
+    return reduce(DataFrame.unionByName, out)
