@@ -182,6 +182,7 @@ def cycle_normalized(df: DataFrame, battery: str = "Battery_ID", cycle: str = "C
     maxes = df.groupBy(battery).agg(F.max(cycle).alias("__max_cycle"))
     joined = df.join(maxes, on=df[battery].eqNullSafe(maxes[battery]), how="left").drop(maxes[battery])
     filled = F.when(F.col("__max_cycle") != 0, F.col(cycle) / F.col("__max_cycle"))
-    existing = F.col(target) if target in df.columns else F.lit(None).cast("double")
+    # NaN is a missing value here, as null is.
+    existing = F.when(~F.isnan(F.col(target)), F.col(target)) if target in df.columns else F.lit(None).cast("double")
     return joined.withColumn(target, F.coalesce(existing, filled)).select(
         *df.columns, *([] if target in df.columns else [target]))
