@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from fleetspark.functions.dates import parse_timestamp_text
@@ -182,10 +183,9 @@ def prepare_numeric(df: DataFrame, recipe: CleaningRecipe) -> DataFrame:
     return coerce_numeric(out, recipe.numeric)
 
 
-def clean_table(df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) -> DataFrame:
-    """Run a table's recipe. Steps whose columns are absent are skipped."""
-    out = prepare_numeric(df, recipe)
-    out = impute_numeric(out, recipe.impute, "median", method)
+def finish_cleaning(prepared: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) -> DataFrame:
+    """Steps 4-7 of a recipe on the output of ``prepare_numeric``."""
+    out = impute_numeric(prepared, recipe.impute, "median", method)
     out = clip_ranges(out, recipe.clip)
     out = normalize_text(out, recipe.titles)
     if recipe.coordinates:
@@ -193,6 +193,33 @@ def clean_table(df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) ->
     return flag_outliers(out, recipe.outliers, 1.5, method)
 
 
+def clean_table(df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) -> DataFrame:
+    """Run a table's recipe (lazily). Steps whose columns are absent are
+    skipped. The deduplicated rows feed three scans (medians, fences and the
+    output); callers that run it once should prefer ``clean_materialized``."""
+    return finish_cleaning(prepare_numeric(df, recipe), recipe, method)
+
+
+class clean_materialized:
+    """Context manager: the deduplicated, coerced rows are persisted once so
+    the median pass, the fence pass and the output do not each repeat the
+    deduplication shuffle; they are released on exit.
+
+        with clean_materialized(raw, recipe) as cleaned:
+            cleaned.write.parquet(path)
+    """
+
+    def __init__(self, df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT):
+        self._prepared = prepare_numeric(df, recipe).persist(StorageLevel.MEMORY_AND_DISK)
+        self.cleaned = finish_cleaning(self._prepared, recipe, method)
+
+    def __enter__(self) -> DataFrame:
+        return self.cleaned
+
+    def __exit__(self, *exc) -> None:
+        self._prepared.unpersist()
+
+
 def clean_catalog(tables: dict[str, DataFrame], method: str = S.EXACT):
     """Clean every table that has a recipe; others are dropped. Returns
     (cleaned tables, {key: error}) - a failing recipe does not stop the rest."""
@@ -211,7 +238,9 @@ __all__ = [
     "RECIPES",
     "CleaningRecipe",
     "clean_catalog",
+    "clean_materialized",
     "clean_table",
+    "finish_cleaning",
     "clip_ranges",
     "coerce_numeric",
     "dedupe_rows",

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators.cleaning import RECIPES, clean_table
+from fleetspark.operators.cleaning import RECIPES, clean_materialized
 from fleetspark.sources.catalog import load_dataset
 
 log = logging.getLogger("fleetspark.jobs")
@@ -20,4 +20,5 @@ def cleaned(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """The table after its cleaning recipe, checkpointed to the shared
     checkpoint folder: later whole-table statistics then scan the cleaned
     rows instead of re-running deduplication and the cleaning statistics."""
-    return clean_table(raw(spark, data_dir, key), RECIPES[key]).checkpoint(eager=True)
+    with clean_materialized(raw(spark, data_dir, key), RECIPES[key]) as out:
+        return out.checkpoint(eager=True)
