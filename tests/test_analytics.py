@@ -1,4 +1,5 @@
-"""Fleet, carbon and battery analytics on small hand-built rows."""
+"""Fleet, carbon and battery analytics on small hand-built rows. The rows are made up for
+the tests, dirty values included on purpose."""
 
 import math
 

@@ -1,4 +1,5 @@
-"""Cleaning operators and recipes on small hand-built rows."""
+"""Cleaning operators and recipes on small hand-built rows. The rows are made up for
+the tests, dirty values included on purpose."""
 
 from pyspark.sql import functions as F
 

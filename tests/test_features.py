@@ -1,4 +1,5 @@
-"""Feature derivation on small hand-built rows."""
+"""Feature derivation on small hand-built rows. The rows are made up for
+the tests, dirty values included on purpose."""
 
 import math
 

@@ -1,4 +1,5 @@
-"""Column expressions on small hand-built rows."""
+"""Column expressions on small hand-built rows. The rows are made up for
+the tests, dirty values included on purpose."""
 
 import math
 

@@ -1,4 +1,5 @@
-"""Join rules: suffixes, key handling, null keys, and the skew-safe left join."""
+"""Join rules: suffixes, key handling, null keys, and the skew-safe left join. The rows are made up for
+the tests, dirty values included on purpose."""
 
 from fleetspark.operators import joins as J
 

@@ -1,4 +1,5 @@
-"""Splits, samples, leakage screen and a small end-to-end model fit."""
+"""Splits, samples, leakage screen and a small end-to-end model fit. The rows are made up for
+the tests, dirty values included on purpose."""
 
 import pytest
 from pyspark.sql import functions as F

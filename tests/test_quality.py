@@ -1,4 +1,5 @@
-"""Validation findings, profiles and request checks on small rows."""
+"""Validation findings, profiles and request checks on small rows. The rows are made up for
+the tests, dirty values included on purpose."""
 
 from fleetspark.operators import profiling as PR
 from fleetspark.operators import validation as V

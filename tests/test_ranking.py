@@ -1,4 +1,5 @@
-"""Exact global ranking equals a window ranking, whatever the partitioning."""
+"""Exact global ranking equals a window ranking, whatever the partitioning. The rows are made up for
+the tests, dirty values included on purpose."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
