@@ -22,3 +22,33 @@ def cleaned(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     rows instead of re-running deduplication and the cleaning statistics."""
     with clean_materialized(raw(spark, data_dir, key), RECIPES[key]) as out:
         return out.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from several driver threads so that
+    small per-table jobs share the cluster instead of queueing one after the
+    other. ``tasks`` maps a key to a no-argument callable; returns the
+    results by key (an exception is returned in place of its result)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        out = {}
+        for k, fut in futures.items():
+            try:
+                out[k] = fut.result()
+            except Exception as exc:  # reported by the caller per key
+                out[k] = exc
+    return out
+
+
+def materialized_union(frames: dict) -> DataFrame:
+    """Compute the small per-table results concurrently, checkpoint each to
+    the shared checkpoint folder, and return their union."""
+    from functools import reduce
+
+    done = run_concurrently({k: (lambda f=f: f.checkpoint(eager=True)) for k, f in frames.items()})
+    for k, v in done.items():
+        if isinstance(v, Exception):
+            raise v
+    return reduce(DataFrame.unionByName, [done[k] for k in frames])
