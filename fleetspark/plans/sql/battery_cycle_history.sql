@@ -4,8 +4,8 @@ WITH d AS (SELECT DISTINCT * FROM battery),
 c AS (
   SELECT Battery_ID,
          CAST(Cycle_Number AS DOUBLE) AS Cycle_Number,
-         CASE WHEN isnan(Capacity_Ah) THEN NULL ELSE Capacity_Ah END AS Capacity_Ah,
-         CASE WHEN isnan(Temperature_C) THEN NULL ELSE Temperature_C END AS Temperature_C
+         CASE WHEN (CAST(Capacity_Ah AS VARCHAR) LIKE '%nan') THEN NULL ELSE Capacity_Ah END AS Capacity_Ah,
+         CASE WHEN (CAST(Temperature_C AS VARCHAR) LIKE '%nan') THEN NULL ELSE Temperature_C END AS Temperature_C
   FROM d
 ), m AS (
   SELECT quantile_cont(Cycle_Number, 0.5) AS mc, quantile_cont(Capacity_Ah, 0.5) AS ma,

@@ -3,7 +3,7 @@ WITH x AS (
   SELECT Battery_ID, Cycle_Number, Temperature_C,
          CASE WHEN Cycle_Number IS NULL THEN NULL
               ELSE CAST(1 AS DOUBLE) - CAST(0.0012 AS DOUBLE) * CAST(Cycle_Number AS DOUBLE)
-                   - CASE WHEN Temperature_C > 35 AND NOT isnan(Temperature_C) THEN CAST(0.015 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END
+                   - CASE WHEN Temperature_C > 35 AND NOT (CAST(Temperature_C AS VARCHAR) LIKE '%nan') THEN CAST(0.015 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END
          END AS s1,
          CASE WHEN Cycle_Number IS NULL THEN NULL
               ELSE CAST(1 AS DOUBLE) - CAST(Cycle_Number AS DOUBLE) / CAST(200 AS DOUBLE) - CAST(0 AS DOUBLE) END AS s2

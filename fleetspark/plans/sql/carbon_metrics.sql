@@ -1,9 +1,9 @@
 -- Fleet carbon totals; each value fixed to ten decimals and summed exactly.
 WITH c AS (
-  SELECT CASE WHEN isnan(Annual_CO2_Emissions_kg) THEN NULL ELSE Annual_CO2_Emissions_kg END AS b,
-         CASE WHEN isnan(EV_Scenario_CO2_kg) THEN NULL ELSE EV_Scenario_CO2_kg END AS e,
-         CASE WHEN isnan(Annual_CO2_Saving_kg) THEN NULL ELSE Annual_CO2_Saving_kg END AS s,
-         CASE WHEN isnan(Net_Zero_Progress_Pct) THEN NULL ELSE Net_Zero_Progress_Pct END AS nz
+  SELECT CASE WHEN (CAST(Annual_CO2_Emissions_kg AS VARCHAR) LIKE '%nan') THEN NULL ELSE Annual_CO2_Emissions_kg END AS b,
+         CASE WHEN (CAST(EV_Scenario_CO2_kg AS VARCHAR) LIKE '%nan') THEN NULL ELSE EV_Scenario_CO2_kg END AS e,
+         CASE WHEN (CAST(Annual_CO2_Saving_kg AS VARCHAR) LIKE '%nan') THEN NULL ELSE Annual_CO2_Saving_kg END AS s,
+         CASE WHEN (CAST(Net_Zero_Progress_Pct AS VARCHAR) LIKE '%nan') THEN NULL ELSE Net_Zero_Progress_Pct END AS nz
   FROM carbon
 ), a AS (
   SELECT CAST(sum(CAST(b AS DECIMAL(38,10))) AS DOUBLE) AS b, CAST(sum(CAST(e AS DECIMAL(38,10))) AS DOUBLE) AS e,

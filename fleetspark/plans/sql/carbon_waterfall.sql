@@ -1,8 +1,8 @@
 -- Carbon waterfall from the fleet totals: baseline, savings, net, cars-equivalent and net-zero progress.
 WITH c AS (
-  SELECT CASE WHEN isnan(Annual_CO2_Emissions_kg) THEN NULL ELSE Annual_CO2_Emissions_kg END AS b,
-         CASE WHEN isnan(Annual_CO2_Saving_kg) THEN NULL ELSE Annual_CO2_Saving_kg END AS s,
-         CASE WHEN isnan(Net_Zero_Progress_Pct) THEN NULL ELSE Net_Zero_Progress_Pct END AS nz
+  SELECT CASE WHEN (CAST(Annual_CO2_Emissions_kg AS VARCHAR) LIKE '%nan') THEN NULL ELSE Annual_CO2_Emissions_kg END AS b,
+         CASE WHEN (CAST(Annual_CO2_Saving_kg AS VARCHAR) LIKE '%nan') THEN NULL ELSE Annual_CO2_Saving_kg END AS s,
+         CASE WHEN (CAST(Net_Zero_Progress_Pct AS VARCHAR) LIKE '%nan') THEN NULL ELSE Net_Zero_Progress_Pct END AS nz
   FROM carbon
 ), a AS (
   SELECT round_even(CAST(sum(CAST(b AS DECIMAL(38,10))) AS DOUBLE) * 100, 0) / 100 AS b,

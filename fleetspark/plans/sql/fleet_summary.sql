@@ -1,6 +1,6 @@
 -- Readiness tiers of every fleet row; null and NaN scores count in no tier.
 WITH s AS (
-  SELECT CASE WHEN isnan(EV_Readiness_Score) THEN NULL ELSE EV_Readiness_Score END AS s FROM fleet_readiness
+  SELECT CASE WHEN (CAST(EV_Readiness_Score AS VARCHAR) LIKE '%nan') THEN NULL ELSE EV_Readiness_Score END AS s FROM fleet_readiness
 ), a AS (
   SELECT count(*) AS total,
          count(*) FILTER (WHERE s >= 0.6) AS hi,

@@ -2,8 +2,8 @@
 WITH x AS (
   SELECT Vehicle_ID,
          coalesce(CAST(Vehicle_Age_Years AS DOUBLE), CAST(5 AS DOUBLE)) AS a,
-         coalesce(CASE WHEN isnan(Fuel_Consumption) THEN NULL ELSE Fuel_Consumption END, CAST(12 AS DOUBLE)) AS f,
-         coalesce(CASE WHEN isnan(Health_Score) THEN NULL ELSE Health_Score END, CAST(85 AS DOUBLE)) AS h
+         coalesce(CASE WHEN (CAST(Fuel_Consumption AS VARCHAR) LIKE '%nan') THEN NULL ELSE Fuel_Consumption END, CAST(12 AS DOUBLE)) AS f,
+         coalesce(CASE WHEN (CAST(Health_Score AS VARCHAR) LIKE '%nan') THEN NULL ELSE Health_Score END, CAST(85 AS DOUBLE)) AS h
   FROM fleet_readiness
 ), v AS (
   SELECT Vehicle_ID,

@@ -1,5 +1,5 @@
 -- The three highest-scoring distinct fleet rows with score >= 0.6 and their electric replacement.
-WITH d AS (SELECT DISTINCT * FROM fleet_readiness WHERE EV_Readiness_Score >= 0.6 AND NOT isnan(EV_Readiness_Score)),
+WITH d AS (SELECT DISTINCT * FROM fleet_readiness WHERE EV_Readiness_Score >= 0.6 AND NOT (CAST(EV_Readiness_Score AS VARCHAR) LIKE '%nan')),
 r AS (
   SELECT *, row_number() OVER (ORDER BY EV_Readiness_Score DESC, Vehicle_ID ASC NULLS LAST, Vehicle_Type ASC NULLS LAST) AS rk
   FROM d

@@ -11,7 +11,7 @@ WITH q AS (
          CASE WHEN regexp_matches(t, '^(0|-?[1-9][0-9]*)$') THEN TRY_CAST(t AS BIGINT) END AS id2
   FROM q
 ), v AS (
-  SELECT Vehicle_ID, min(CASE WHEN isnan(Fuel_Consumption_L100km) THEN NULL ELSE Fuel_Consumption_L100km END) AS cons
+  SELECT Vehicle_ID, min(CASE WHEN (CAST(Fuel_Consumption_L100km AS VARCHAR) LIKE '%nan') THEN NULL ELSE Fuel_Consumption_L100km END) AS cons
   FROM carbon GROUP BY Vehicle_ID
 ), m AS (
   SELECT k.request_id, min(v.cons) AS cons, true AS found
@@ -19,7 +19,7 @@ WITH q AS (
   GROUP BY k.request_id
 ), j AS (
   SELECT q.request_id, coalesce(m.found, false) AS vehicle_found,
-         CASE WHEN isnan(q.km) THEN NULL ELSE q.km END AS km,
+         CASE WHEN (CAST(q.km AS VARCHAR) LIKE '%nan') THEN NULL ELSE q.km END AS km,
          coalesce(m.cons, CAST(10.5 AS DOUBLE)) AS cons,
          CASE WHEN lower(coalesce(q.fuel_type, 'Diesel')) LIKE '%diesel%' THEN CAST(2.68 AS DOUBLE)
               WHEN lower(coalesce(q.fuel_type, 'Diesel')) LIKE '%cng%' THEN CAST(1.85 AS DOUBLE)
