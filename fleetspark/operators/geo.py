@@ -93,8 +93,11 @@ def charging_proximity(routes: DataFrame, stations: DataFrame, location: str = "
     never shuffled and a depot city with many routes causes no skew."""
     if location not in routes.columns:
         raise ValueError(f"routes have no column {location!r}")
+    # One row per station city, computed once: checkpointing it keeps a stream
+    # from re-running the search in every micro-batch and makes the size check cheap.
     per_city = nearest_station(stations).select(
-        F.col("City").alias("__city"), "Centroid_Lat", "Centroid_Lon", "Nearest_Station_Distance_km")
+        F.col("City").alias("__city"), "Centroid_Lat", "Centroid_Lon", "Nearest_Station_Distance_km"
+    ).checkpoint(eager=True)
     keyed = routes.withColumn("__origin", F.coalesce(strip_whitespace(F.col(location)), F.lit("")))
     joined = keyed.join(_maybe_broadcast(per_city), keyed["__origin"] == per_city["__city"], "left")
     matched = F.col("__city").isNotNull()
