@@ -23,7 +23,7 @@ from fleetspark.operators import features as FE
 from fleetspark.operators import modeling as M
 from fleetspark.operators.ranking import global_rank
 from fleetspark.plans._io import cleaned
-from fleetspark.sources.storage import output_exists, output_path, read_output, write_table
+from fleetspark.sources.storage import append_path, output_path, path_exists, write_table
 
 log = logging.getLogger("fleetspark.models")
 FOLDS = 5
@@ -164,16 +164,16 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
     winner = M.select_winner(rows)
     version = _version()
     base = ("models", task.target, version)
-    models[winner].write().overwrite().save(output_path(spark, *base, "model"))
+    models[winner].write().save(output_path(spark, *base, "model"))
     reloaded = PipelineModel.load(output_path(spark, *base, "model"))
     keep = [task.id_column] + ([task.cycle_column] if task.cycle_column else []) + ["split", "label"]
     if "fold" in frame.columns:
         keep.append("fold")
-    write_table(frame.select(*keep, *[c for c in frame.columns if c not in keep]), spark, *base, "split")
+    frame.select(*keep, *[c for c in frame.columns if c not in keep]).write.parquet(output_path(spark, *base, "split"))
     sizes = {r["split"]: r["count"] for r in frame.groupBy("split").count().collect()}
     result = M.TrainResult(task, numeric, categorical, models, metrics, seconds, winner, sizes, failures)
     meta = M.metadata(result, version, rows, [])
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(
         output_path(spark, *base, "metadata"))
     n_features = len(numeric) + len(categorical)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -186,7 +186,7 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
         .alias("fit_seconds"),
         F.lit(",".join(numeric)).alias("numeric_features"), F.lit(",".join(categorical)).alias("categorical_features"),
         F.lit(output_path(spark, *base, "model")).alias("model_path"))
-    runs.write.mode("append").parquet(output_path(spark, *RUNS))
+    runs.write.mode("append").parquet(append_path(spark, *RUNS))
     del reloaded
     train.unpersist()
     return metrics.select("algorithm", "split", "n_rows", "mae", "rmse", "r2",
@@ -206,7 +206,9 @@ def train_readiness_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_table(spark: SparkSession) -> DataFrame | None:
-    return read_output(spark, *RUNS) if output_exists(spark, *RUNS) else None
+    """The append-only runs table, or None before the first training."""
+    path = append_path(spark, *RUNS)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def latest_winner(spark: SparkSession, target: str):

@@ -4,16 +4,23 @@ Outputs go under one root folder that the cluster shares: the session setting
 ``fleetspark.output.dir`` if set, else a ``fleetspark`` folder inside the
 folder named by ``spark.checkpoint.dir``. Nothing is written to a
 machine-local temporary folder.
+
+Tables are versioned: each write goes to a new ``run=<id>`` folder under the
+table's folder and readers take the latest committed run. A rerun therefore
+never deletes or overwrites earlier output, a failed write leaves the last
+good version readable, and an upsert reads one version while writing the next.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "fleetspark.output.dir"
+RUN_PREFIX = "run="
 
 
 def output_root(spark: SparkSession) -> str:
@@ -35,12 +42,44 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
 
 
-def write_table(df: DataFrame, spark: SparkSession, *parts: str, mode: str = "overwrite",
-                partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet under the output root and return the table read
-    back, which also cuts the lineage of what follows."""
-    path = output_path(spark, *parts)
-    writer = df.write.mode(mode)
+def new_run_id() -> str:
+    """Sortable and unique: UTC time to the microsecond plus a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def latest_version(spark: SparkSession, *parts: str) -> str | None:
+    """Path of the newest committed run of a table, or None."""
+    fs, hpath, jvm = _fs(spark, output_path(spark, *parts))
+    if not fs.exists(hpath):
+        return None
+    runs = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath)
+         if st.isDirectory() and st.getPath().getName().startswith(RUN_PREFIX)
+         and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))),
+        reverse=True)
+    return os.path.join(output_path(spark, *parts), runs[0]) if runs else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def output_exists(spark: SparkSession, *parts: str) -> bool:
+    return latest_version(spark, *parts) is not None
+
+
+def write_table(df: DataFrame, spark: SparkSession, *parts: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as a new Parquet version of the table and return that
+    version read back, which also cuts the lineage of what follows."""
+    path = output_path(spark, *parts, RUN_PREFIX + new_run_id())
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,30 +87,22 @@ def write_table(df: DataFrame, spark: SparkSession, *parts: str, mode: str = "ov
 
 
 def read_output(spark: SparkSession, *parts: str) -> DataFrame:
-    return spark.read.parquet(output_path(spark, *parts))
-
-
-def output_exists(spark: SparkSession, *parts: str) -> bool:
-    path = output_path(spark, *parts)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    path = latest_version(spark, *parts)
+    if path is None:
+        raise FileNotFoundError(output_path(spark, *parts))
+    return spark.read.parquet(path)
 
 
 def upsert_table(df: DataFrame, spark: SparkSession, key: str, *parts: str) -> DataFrame:
-    """Replace the rows of the table whose ``key`` appears in ``df`` and keep
-    the others: a rerun replaces, never duplicates, a key's row. The merged
-    result is checkpointed to the shared checkpoint folder before the table
-    is overwritten, so the write does not read the files it replaces."""
+    """New version = rows of the latest version whose ``key`` is not in
+    ``df``, plus ``df``: a rerun replaces, never duplicates, a key's row."""
     if output_exists(spark, *parts):
         current = read_output(spark, *parts)
         kept = current.join(df.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(df, allowMissingColumns=True).checkpoint(eager=True)
-    else:
-        merged = df
-    return write_table(merged, spark, *parts)
+        df = kept.unionByName(df, allowMissingColumns=True)
+    return write_table(df, spark, *parts)
 
 
-def now_utc():
-    return F.current_timestamp()
+def append_path(spark: SparkSession, *parts: str) -> str:
+    """Folder of an append-only table (runs, health log): rows are only added."""
+    return output_path(spark, *parts)

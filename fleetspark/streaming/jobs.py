@@ -12,7 +12,7 @@ from fleetspark.operators.cleaning import RECIPES, coerce_numeric, normalize_tex
 from fleetspark.operators.features import engineer_charging_sessions
 from fleetspark.operators.requests import BATTERY_READING, apply_defaults, check_requests
 from fleetspark.plans._io import raw
-from fleetspark.sources.storage import output_path
+from fleetspark.sources.storage import append_path
 from fleetspark.streaming.sources import stream_location, stream_table
 
 SCORE_COLUMNS = ("reading_id", "battery_id", "predicted_soh", "predicted_rul_cycles", "health_zone", "model_used")
@@ -25,37 +25,35 @@ def _run(query) -> None:
 
 
 def stream_battery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each arriving reading, quarantine the rejected ones with reasons,
-    score the accepted ones and append them to the scores table and the
-    battery health log. Each micro-batch overwrites only its own batch folder,
-    so a replayed batch after a restart leaves no duplicates."""
+    """Check each arriving reading; rejected readings go to a quarantine
+    table with their reasons, accepted ones are scored and appended to the
+    battery health log. Both are file sinks with their own checkpoints, which
+    commit each micro-batch exactly once: a restart neither loses nor repeats
+    a reading, and nothing already written is deleted."""
     from fleetspark.plans.scoring import battery_models
 
     out, checkpoint = stream_location(spark, "battery_scores", data_dir)
-    quarantine = out.rsplit("/", 1)[0] + "/quarantine"
-    log_root = output_path(spark, "battery_health_log")
     tag = out.rsplit("/", 2)[-2]
+    log_path = append_path(spark, "battery_health_log", f"origin=stream-{tag}")
     soh, rul = battery_models(spark)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_requests(batch, BATTERY_READING).persist()
-        checked.where(~F.col("accepted")).select(
-            F.lit("battery_readings").alias("source"), F.col("reading_id").alias("record_id"), "reasons"
-        ).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        accepted = apply_defaults(checked.where(F.col("accepted")).drop("accepted", "reasons"), BATTERY_READING)
-        scores = SC.score_battery(accepted, soh, rul)
-        scores.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        cycles = accepted.select("reading_id", F.col("cycle_number").cast("bigint").alias("cycle_number"))
-        scores.join(cycles, "reading_id").select(
-            "battery_id", "cycle_number", "predicted_soh", "predicted_rul_cycles", "health_zone", "model_used",
-            F.current_timestamp().alias("created_at"), "reading_id",
-        ).write.mode("overwrite").parquet(f"{log_root}/origin=stream-{tag}-{batch_id}")
-        checked.unpersist()
-
-    query = (stream_table(spark, data_dir, "battery_readings").writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
-    return spark.read.parquet(out).select(*SCORE_COLUMNS)
+    checked = check_requests(stream_table(spark, data_dir, "battery_readings"), BATTERY_READING)
+    rejected = checked.where(~F.col("accepted")).select(
+        F.lit("battery_readings").alias("source"), F.col("reading_id").alias("record_id"), "reasons")
+    accepted = apply_defaults(checked.where(F.col("accepted")).drop("accepted", "reasons"), BATTERY_READING)
+    scored = SC.score_battery(accepted.withColumn("__cycle", F.col("cycle_number").cast("bigint")), soh, rul,
+                              keep=("__cycle",))
+    log_rows = scored.select(
+        "battery_id", F.col("__cycle").alias("cycle_number"), "predicted_soh", "predicted_rul_cycles",
+        "health_zone", "model_used", F.current_timestamp().alias("created_at"), "reading_id")
+    queries = [
+        rejected.writeStream.format("parquet").option("path", out.rsplit("/", 1)[0] + "/quarantine")
+        .option("checkpointLocation", checkpoint + "-quarantine").trigger(availableNow=True).start(),
+        log_rows.writeStream.format("parquet").option("path", log_path)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        _run(q)
+    return spark.read.parquet(log_path).select(*SCORE_COLUMNS)
 
 
 PROXIMITY_COLUMNS = ("Route_ID", "Vehicle_ID", "Start_Location", "Centroid_Lat", "Centroid_Lon", "CPI_Method",

@@ -31,3 +31,16 @@ def test_catalog_registers_views(spark, sf_small):
     tables, failures = load_catalog(spark, sf_small)
     assert not failures and set(tables) == set(CATALOG_KEYS)
     assert spark.sql("SELECT count(*) AS n FROM weather").first().n == tables["weather"].count()
+
+
+def test_versions_and_upsert(spark):
+    from fleetspark.sources.storage import read_output, upsert_table, write_table
+
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "vehicle_id long, v string")
+    write_table(first, spark, "test_tables", "plan")
+    again = spark.createDataFrame([(2, "B"), (3, "c")], "vehicle_id long, v string")
+    out = upsert_table(again, spark, "vehicle_id", "test_tables", "plan")
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "B"), (3, "c")]
+    rerun = upsert_table(again, spark, "vehicle_id", "test_tables", "plan")
+    assert sorted(map(tuple, rerun.collect())) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(map(tuple, read_output(spark, "test_tables", "plan").collect())) == [(1, "a"), (2, "B"), (3, "c")]
