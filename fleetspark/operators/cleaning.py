@@ -44,7 +44,7 @@ def parse_timestamps(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: parse_timestamp_text(F.col(c)) for c in cols}) if cols else df
 
 
-def impute_numeric(df: DataFrame, columns, strategy: str = "median", method: str = S.EXACT) -> DataFrame:
+def impute_numeric(df: DataFrame, columns, strategy: str = "median", method: str | None = None) -> DataFrame:
     """Fill nulls (and NaN) with the column's mean, 0, or interpolated median
     (any other strategy). A column with no values stays null unless 'zero'."""
     cols = _present(df, columns)
@@ -78,7 +78,7 @@ def clip_ranges(df: DataFrame, ranges) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def outlier_fences(df: DataFrame, columns, multiplier: float = 1.5, method: str = S.EXACT) -> DataFrame:
+def outlier_fences(df: DataFrame, columns, multiplier: float = 1.5, method: str | None = None) -> DataFrame:
     """One row: for each column a struct of q1, q3, lo and hi fences."""
     q = S.quantiles(df, columns, [0.25, 0.75], method)
     m = F.lit(float(multiplier))
@@ -92,7 +92,7 @@ def outlier_fences(df: DataFrame, columns, multiplier: float = 1.5, method: str
     ])
 
 
-def flag_outliers(df: DataFrame, columns, multiplier: float = 1.5, method: str = S.EXACT) -> DataFrame:
+def flag_outliers(df: DataFrame, columns, multiplier: float = 1.5, method: str | None = None) -> DataFrame:
     """Add ``<col>_outlier``: strictly outside [Q1 - m IQR, Q3 + m IQR] with
     interpolated quartiles; null is false. No rows are removed."""
     cols = _present(df, columns)
@@ -183,7 +183,7 @@ def prepare_numeric(df: DataFrame, recipe: CleaningRecipe) -> DataFrame:
     return coerce_numeric(out, recipe.numeric)
 
 
-def finish_cleaning(prepared: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) -> DataFrame:
+def finish_cleaning(prepared: DataFrame, recipe: CleaningRecipe, method: str | None = None) -> DataFrame:
     """Steps 4-7 of a recipe on the output of ``prepare_numeric``."""
     out = impute_numeric(prepared, recipe.impute, "median", method)
     out = clip_ranges(out, recipe.clip)
@@ -193,7 +193,7 @@ def finish_cleaning(prepared: DataFrame, recipe: CleaningRecipe, method: str = S
     return flag_outliers(out, recipe.outliers, 1.5, method)
 
 
-def clean_table(df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT) -> DataFrame:
+def clean_table(df: DataFrame, recipe: CleaningRecipe, method: str | None = None) -> DataFrame:
     """Run a table's recipe (lazily). Steps whose columns are absent are
     skipped. The deduplicated rows feed three scans (medians, fences and the
     output); callers that run it once should prefer ``clean_materialized``."""
@@ -209,7 +209,7 @@ class clean_materialized:
             cleaned.write.parquet(path)
     """
 
-    def __init__(self, df: DataFrame, recipe: CleaningRecipe, method: str = S.EXACT):
+    def __init__(self, df: DataFrame, recipe: CleaningRecipe, method: str | None = None):
         self._prepared = prepare_numeric(df, recipe).persist(StorageLevel.MEMORY_AND_DISK)
         self.cleaned = finish_cleaning(self._prepared, recipe, method)
 
@@ -220,7 +220,7 @@ class clean_materialized:
         self._prepared.unpersist()
 
 
-def clean_catalog(tables: dict[str, DataFrame], method: str = S.EXACT):
+def clean_catalog(tables: dict[str, DataFrame], method: str | None = None):
     """Clean every table that has a recipe; others are dropped. Returns
     (cleaned tables, {key: error}) - a failing recipe does not stop the rest."""
     cleaned, failures = {}, {}

@@ -60,7 +60,7 @@ def apply_bands(df: DataFrame, bands) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def engineer_fleet_readiness(df: DataFrame, method: str = S.EXACT) -> DataFrame:
+def engineer_fleet_readiness(df: DataFrame, method: str | None = None) -> DataFrame:
     """Age, maintenance cost tertile, fuel efficiency, load and readiness bands."""
     out = apply_bands(df, FLEET_BANDS[:1])
     if _has(out, "Maintenance_Cost"):
@@ -109,32 +109,25 @@ def engineer_charging_sessions(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def engineer_carbon(df: DataFrame, method: str = S.EXACT) -> DataFrame:
+def engineer_carbon(df: DataFrame, method: str | None = None) -> DataFrame:
     """Saving potential, net-zero band, high-emitter flag, EV priority score."""
     out = df
     if _has(out, "Annual_CO2_Emissions_kg", "EV_Scenario_CO2_kg"):
         d = F.col("Annual_CO2_Emissions_kg") - F.col("EV_Scenario_CO2_kg")
         out = out.withColumn("Carbon_Saving_Potential_kg", F.when(d < 0, F.lit(0.0)).otherwise(d))
     out = apply_bands(out, (NET_ZERO_BAND,))
-    aggs = []
-    if _has(out, "Annual_CO2_Emissions_kg"):
-        aggs.append(F.percentile(F.col("Annual_CO2_Emissions_kg"), F.lit(0.75)).alias("p75")
-                    if method == S.EXACT else
-                    F.percentile_approx(F.col("Annual_CO2_Emissions_kg"), F.lit(0.75), S.APPROX_ACCURACY)
-                    .cast("double").alias("p75"))
-    has_priority = _has(out, "EV_Readiness_Score", "Carbon_Saving_Potential_kg")
-    if has_priority:
-        aggs += [F.min("EV_Readiness_Score").alias("smin"), F.max("EV_Readiness_Score").alias("smax")]
-    if not aggs:
-        return out
-    s = S.as_scalar(out.agg(*aggs))
     cols = {}
     if _has(out, "Annual_CO2_Emissions_kg"):
-        cols["High_Emitter_Flag"] = F.coalesce(F.col("Annual_CO2_Emissions_kg") > s.getField("p75"), F.lit(False))
-    if has_priority:
-        lo, hi = s.getField("smin"), s.getField("smax")
+        p75 = S.as_scalar(S.quantiles(out, ["Annual_CO2_Emissions_kg"], [0.75], method)) \
+            .getField("Annual_CO2_Emissions_kg")[0]
+        cols["High_Emitter_Flag"] = F.coalesce(F.col("Annual_CO2_Emissions_kg") > p75, F.lit(False))
+    if _has(out, "EV_Readiness_Score", "Carbon_Saving_Potential_kg"):
+        s = S.as_scalar(S.extrema(out, {"score": F.col("EV_Readiness_Score")}))
+        lo, hi = s.getField("score_min"), s.getField("score_max")
         score = (F.col("EV_Readiness_Score") - lo) / (hi - lo) * F.col("Carbon_Saving_Potential_kg")
         cols["EV_Priority_Score"] = F.when(hi > lo, round_half_even(score, 4)).otherwise(F.lit(0.0))
+    if not cols:
+        return out
     return out.withColumns(cols)
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 EXACT = "exact"
 APPROX = "approx"
+DISTRIBUTED = "distributed"
 APPROX_ACCURACY = 10_000
+# Session setting that picks the quantile method for whole-table statistics.
+METHOD_SETTING = "fleetspark.quantiles"
 
 
 def _quantile_expr(col: Column, probs: list[float], method: str) -> Column:
@@ -27,16 +30,82 @@ def _quantile_expr(col: Column, probs: list[float], method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def quantiles(df: DataFrame, columns, probs, method: str = EXACT) -> DataFrame:
+def resolve_method(df: DataFrame, method: str | None) -> str:
+    """An explicit method, else the session's ``fleetspark.quantiles``
+    setting, else exact."""
+    return method or df.sparkSession.conf.get(METHOD_SETTING, EXACT)
+
+
+def quantiles(df: DataFrame, columns, probs, method: str | None = None) -> DataFrame:
     """One row; column ``c`` holds the array of quantiles ``probs`` of the
-    non-null values of ``c`` (null when it has none). All columns are fitted
-    in one aggregate."""
+    non-null values of ``c`` (null when it has none), interpolated linearly
+    between closest ranks.
+
+    * ``exact``: Spark's ``percentile``, one aggregate for all columns. Its
+      final buffer holds every distinct value of a column in one task's memory.
+    * ``distributed``: the same values without that buffer (see
+      ``distributed_quantiles``), for columns with very many distinct values.
+    * ``approx``: ``percentile_approx`` with rank error 1/10,000.
+    """
+    method = resolve_method(df, method)
     probs = [float(p) for p in probs]
+    if method == DISTRIBUTED:
+        return distributed_quantiles(df, columns, probs)
     return df.agg(*[
-        _quantile_expr(F.col(c).cast("double"), probs, method).alias(c) for c in columns
+        _quantile_expr(nan_free(F.col(c).cast("double")), probs, method).alias(c) for c in columns
     ])
 
 
+def distributed_quantiles(df: DataFrame, columns, probs) -> DataFrame:
+    """Exact interpolated quantiles computed as Spark jobs with bounded memory.
+
+    The non-null values are counted per (column, value) with partial
+    aggregation, so repeated values collapse map-side. A running count over
+    each column's distinct values in value order (a window that sorts and
+    spills like any other) gives every value's rank range; the values at the
+    two ranks around p (n - 1) are picked with an equi-join on the column
+    plus a range condition against the few target ranks, and interpolated as
+    ``percentile`` does: (hi - pos) x_lo + (pos - lo) x_hi."""
+    from pyspark.sql import Window
+
+    columns = list(columns)
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("cid"), nan_free(F.col(c).cast("double")).alias("x"))
+        for i, c in enumerate(columns)])).alias("cell")).select("cell.*").where(F.col("x").isNotNull())
+    hist = cells.groupBy("cid", "x").agg(F.count(F.lit(1)).alias("w"))
+    running = Window.partitionBy("cid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("end", F.sum("w").over(running)).withColumn("start", F.col("end") - F.col("w"))
+    sizes = hist.groupBy("cid").agg(F.sum("w").alias("n"))
+    targets = sizes.select("cid", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")) \
+        .withColumn("pos", (F.col("n") - 1) * F.col("p")) \
+        .withColumn("lo", F.floor("pos").cast("bigint")).withColumn("hi", F.ceil("pos").cast("bigint"))
+    ends = targets.select(F.col("cid").alias("tcid"), "p", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("lo").alias("k")),
+        F.struct(F.lit(1).alias("side"), F.col("hi").alias("k")))).alias("t")).select("tcid", "p", "t.*")
+    # At most two rows per (column, probability): a bounded broadcast.
+    picked = ranked.join(F.broadcast(ends), (F.col("cid") == F.col("tcid")) & (F.col("k") >= F.col("start"))
+                         & (F.col("k") < F.col("end"))).select("cid", "p", "side", "x")
+    sides = picked.groupBy("cid", "p").agg(
+        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("x_lo"),
+        F.max(F.when(F.col("side") == 1, F.col("x"))).alias("x_hi"))
+    values = targets.join(sides, ["cid", "p"]).select(
+        "cid", "p",
+        F.when((F.col("hi") == F.col("lo")) | (F.col("x_lo") == F.col("x_hi")), F.col("x_lo")).otherwise(
+            (F.col("hi") - F.col("pos")) * F.col("x_lo") + (F.col("pos") - F.col("lo")) * F.col("x_hi")
+        ).alias("v"))
+    order = F.create_map(*[x for i, p in enumerate(probs) for x in (F.lit(float(p)), F.lit(i))])
+    per_col = values.groupBy("cid").agg(
+        F.array_sort(F.collect_list(F.struct(order[F.col("p")].alias("i"), F.col("v").alias("v")))).alias("vs"))
+    row = per_col.agg(*[
+        F.max(F.when(F.col("cid") == i, F.transform(F.col("vs"), lambda e: e.getField("v")))).alias(c)
+        for i, c in enumerate(columns)])
+    return row
+
+
+def nan_free(col: Column) -> Column:
+    return F.when(~F.isnan(col), col)
+
+
 def as_scalar(stats: DataFrame) -> Column:
     """The single row of ``stats`` as a struct-valued scalar subquery."""
     return stats.select(F.struct(*[F.col(c) for c in stats.columns]).alias("s")).scalar()
