@@ -10,6 +10,7 @@ jobs), evaluate them with one grouped aggregate, select, save and reload.
 from __future__ import annotations
 
 import json
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -182,9 +183,24 @@ def stratified_split(df: DataFrame, stratum: str, test_frac: float = 0.15, val_f
 
 
 def capped_sample(df: DataFrame, cap: int = 50_000, seed: int = SEED) -> DataFrame:
-    """min(n, cap) rows without replacement, the first in seeded order (a
-    per-partition top-k, so nothing is gathered beyond cap rows)."""
-    order = [seeded_order([F.col(c) for c in df.columns], seed), *[F.col(c) for c in df.columns]]
+    """min(n, cap) rows without replacement: the cap rows first in seeded
+    hash order. The hash is uniform over the 64-bit range, so a filter on the
+    hash keeps the smallest hashes and, with a threshold sized for a little
+    more than cap rows, leaves only about cap rows for the final ordered
+    take; the threshold is raised until at least cap rows pass, which keeps
+    the result identical to ordering the whole table."""
+    h = seeded_order([F.col(c) for c in df.columns], seed)
+    order = [h, *[F.col(c) for c in df.columns]]
+    n = df.count()
+    if n <= cap:
+        return df.orderBy(*order)
+    q = min(1.0, (cap + 6 * math.sqrt(cap) + 100) / n)
+    while q < 1.0:
+        threshold = int(-(2 ** 63) + q * 2 ** 64)
+        kept = df.where(h < F.lit(threshold))
+        if kept.count() >= cap:
+            return kept.orderBy(*order).limit(cap)
+        q = min(1.0, 2 * q)
     return df.orderBy(*order).limit(cap)
 
 
@@ -217,8 +233,10 @@ def build_estimator(algorithm: str, task: ModelTask):
     if algorithm == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, standardization=False, labelCol="label")
     if algorithm == "forest":
+        # Deep trees: keep node ids cached on the executors instead of shipping
+        # the trees each level, and give the level aggregation room to batch nodes.
         return RandomForestRegressor(labelCol="label", seed=SEED, featureSubsetStrategy="all", maxBins=64,
-                                     **task.forest)
+                                     cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024, **task.forest)
     if algorithm == "boosted":
         return GBTRegressor(labelCol="label", seed=SEED, checkpointInterval=10, maxBins=64, **task.boosted)
     raise ValueError(algorithm)

@@ -69,3 +69,11 @@ def test_pipeline_recovers_linear_target(spark, alg):
     assert fitted["f1"]["std"] > 0
     names = M.expanded_feature_names(model, ["f1", "f2"], ["cat"])
     assert names == ["f1", "f2", "cat_Unknown", "cat_x"]
+
+
+def test_capped_sample_equals_full_ordering(spark):
+    df = spark.range(20000).select(F.col("id").alias("k"), (F.col("id") % 13).alias("g"))
+    order = [M.seeded_order([F.col("k"), F.col("g")]), F.col("k"), F.col("g")]
+    want = [r.k for r in df.orderBy(*order).limit(700).collect()]
+    got = sorted(r.k for r in M.capped_sample(df, cap=700).collect())
+    assert got == sorted(want)
