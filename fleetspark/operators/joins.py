@@ -66,14 +66,16 @@ def resolve_asset_ids(lookups: DataFrame, vehicles: DataFrame, batteries: DataFr
     no reference) gives one row with a null id and matched false. Candidate
     ids are exploded so the match is an equi-join on the id."""
     prefixes = {"vehicle": "VH-", "battery": "BAT-"}
+    # Only the id columns are read; a semi join needs no deduplication of the
+    # (large) asset tables, only of the (small) matched pairs.
     ids = (vehicles.select(F.lit("vehicle").alias("asset_kind"), F.col("Vehicle_ID").alias("matched_id"))
            .unionByName(batteries.select(F.lit("battery").alias("asset_kind"),
                                          F.col("Battery_ID").alias("matched_id")))
-           .where(F.col("matched_id").isNotNull()).distinct())
+           .where(F.col("matched_id").isNotNull()))
     keys = F.when(F.col("asset_kind") == "vehicle", reference_keys(F.col("asset_ref"), prefixes["vehicle"])) \
         .when(F.col("asset_kind") == "battery", reference_keys(F.col("asset_ref"), prefixes["battery"]))
     cands = lookups.select("lookup_id", "asset_kind", F.explode(keys).alias("matched_id"))
-    hits = cands.join(ids, ["asset_kind", "matched_id"]).select("lookup_id", "matched_id").distinct()
+    hits = cands.join(ids, ["asset_kind", "matched_id"], "left_semi").select("lookup_id", "matched_id").distinct()
     out = lookups.join(hits, "lookup_id", "left")
     return out.select("lookup_id", "asset_kind", "asset_ref", "matched_id",
                       F.col("matched_id").isNotNull().alias("matched"))
