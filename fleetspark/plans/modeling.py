@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -22,10 +23,13 @@ from fleetspark.functions.numeric import nan_to_null, round_half_even
 from fleetspark.operators import features as FE
 from fleetspark.operators import modeling as M
 from fleetspark.operators.ranking import global_rank
-from fleetspark.plans._io import cleaned
+from fleetspark.plans._io import cleaned, run_concurrently
 from fleetspark.sources.storage import append_path, output_path, path_exists, write_table
 
 log = logging.getLogger("fleetspark.models")
+# Appends to the runs table from concurrent trainings are serialised: two
+# jobs committing into one folder at once would share its staging area.
+_RUNS_LOCK = threading.Lock()
 FOLDS = 5
 RUNS = ("model_runs",)
 
@@ -186,7 +190,9 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
         .alias("fit_seconds"),
         F.lit(",".join(numeric)).alias("numeric_features"), F.lit(",".join(categorical)).alias("categorical_features"),
         F.lit(output_path(spark, *base, "model")).alias("model_path"))
-    runs.write.mode("append").parquet(append_path(spark, *RUNS))
+    runs = runs.checkpoint(eager=True)
+    with _RUNS_LOCK:
+        runs.write.mode("append").parquet(append_path(spark, *RUNS))
     del reloaded
     train.unpersist()
     return metrics.select("algorithm", "split", "n_rows", "mae", "rmse", "r2",
@@ -239,19 +245,24 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     engineer_catalog(spark, data_dir).collect()
     run_id = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    out = []
-    for task in (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK):
-        runs = runs_table(spark)
-        done = runs is not None and runs.where((F.col("run_id") == run_id) & (F.col("target") == task.target)) \
-            .limit(1).count() > 0
-        if not done:
-            try:
-                train_task(spark, data_dir, task, run_id)
-            except Exception as exc:  # report the target and go on
-                log.warning("training %s failed: %s", task.target, exc)
-                continue
+    tasks = (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK)
+
+    def done(task) -> bool:
         runs = runs_table(spark)
-        latest = runs.where((F.col("run_id") == run_id) & (F.col("target") == task.target))
+        return runs is not None and runs.where(
+            (F.col("run_id") == run_id) & (F.col("target") == task.target)).limit(1).count() > 0
+
+    # The three targets train as concurrent Spark jobs; finished ones are skipped.
+    pending = {t.target: (lambda t=t: train_task(spark, data_dir, t, run_id)) for t in tasks if not done(t)}
+    for target, res in run_concurrently(pending, max_workers=3).items():
+        if isinstance(res, Exception):
+            log.warning("training %s failed: %s", target, res)
+    runs = runs_table(spark)
+    out = []
+    for task in tasks:
+        latest = runs.where((F.col("run_id") == run_id) & (F.col("target") == task.target)) if runs else None
+        if latest is None or latest.limit(1).count() == 0:
+            continue
         version = latest.agg(F.max("version")).scalar()
         out.append(latest.where(F.col("version") == version).select(
             "target", "algorithm", "split", "mae", "rmse", "r2", "fit_seconds", F.col("winner").alias("selected")))
