@@ -328,11 +328,6 @@ def select_winner(metrics_rows: list, order=ALGORITHMS) -> str | None:
     return min(test)[2] if test else None
 
 
-def round_metrics(df: DataFrame) -> DataFrame:
-    return df.select(*[round_half_even(F.col(c), 5).alias(c) if c in ("mae", "rmse", "r2") else F.col(c)
-                       for c in df.columns])
-
-
 def evaluate(models: dict, data: DataFrame) -> DataFrame:
     """(algorithm, split, n_rows, mae, rmse, r2) on validation and test in one
     grouped aggregate over all candidates."""
@@ -340,12 +335,14 @@ def evaluate(models: dict, data: DataFrame) -> DataFrame:
     return regression_metrics(preds, ("algorithm", "split")).withColumnRenamed("n", "n_rows")
 
 
-def metadata(result: TrainResult, version: str, metric_rows: list, screen_rows: list) -> str:
+def metadata(result: TrainResult, version: str, metric_rows: list) -> str:
+    """JSON sidecar of a saved model: features, split sizes, settings, every
+    candidate's metrics and fit times, and failed candidates."""
     return json.dumps({
         "target": result.task.target, "version": version, "seed": SEED, "winner": result.winner,
         "numeric_features": result.numeric, "categorical_features": result.categorical,
         "split_sizes": result.split_sizes, "fit_seconds": result.fit_seconds, "failures": result.failures,
-        "metrics": metric_rows, "leakage": screen_rows,
+        "metrics": metric_rows,
         "settings": {"forest": result.task.forest, "boosted": result.task.boosted},
     }, default=str, indent=2)
 

@@ -176,7 +176,7 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
     frame.select(*keep, *[c for c in frame.columns if c not in keep]).write.parquet(output_path(spark, *base, "split"))
     sizes = {r["split"]: r["count"] for r in frame.groupBy("split").count().collect()}
     result = M.TrainResult(task, numeric, categorical, models, metrics, seconds, winner, sizes, failures)
-    meta = M.metadata(result, version, rows, [])
+    meta = M.metadata(result, version, rows)
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(
         output_path(spark, *base, "metadata"))
     n_features = len(numeric) + len(categorical)
