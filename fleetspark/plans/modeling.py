@@ -32,6 +32,10 @@ log = logging.getLogger("fleetspark.models")
 _RUNS_LOCK = threading.Lock()
 FOLDS = 5
 RUNS = ("model_runs",)
+# Columns of the append-only runs table, one row per (target, version, algorithm, split).
+RUNS_SCHEMA = ("target string, version string, run_id string, algorithm string, split string, n_rows bigint, "
+               "mae double, rmse double, r2 double, winner boolean, trained_at timestamp, n_features bigint, "
+               "fit_seconds double, numeric_features string, categorical_features string, model_path string")
 
 
 # ---------------------------------------------------------------- inputs
@@ -182,7 +186,8 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
     n_features = len(numeric) + len(categorical)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     runs = metrics.select(
-        F.lit(task.target).alias("target"), F.lit(version).alias("version"), F.lit(run_id).alias("run_id"),
+        F.lit(task.target).alias("target"), F.lit(version).alias("version"),
+        F.lit(run_id).cast("string").alias("run_id"),
         "algorithm", "split", "n_rows", "mae", "rmse", "r2",
         (F.col("algorithm") == winner).alias("winner"), F.lit(now).cast("timestamp").alias("trained_at"),
         F.lit(n_features).cast("bigint").alias("n_features"),
@@ -214,7 +219,7 @@ def train_readiness_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def runs_table(spark: SparkSession) -> DataFrame | None:
     """The append-only runs table, or None before the first training."""
     path = append_path(spark, *RUNS)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    return spark.read.schema(RUNS_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
 def latest_winner(spark: SparkSession, target: str):
