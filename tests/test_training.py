@@ -1,4 +1,4 @@
-"""Training end to end on the smallest tables with small tree settings:
+"""Training end to end on the sf0.01 tables with small tree settings:
 saved model, metadata, split and runs table; the runs table stays readable
 across runs with and without a run id."""
 
@@ -14,12 +14,12 @@ SMALL = dict(forest=dict(numTrees=5, maxDepth=4, minInstancesPerNode=2),
              boosted=dict(maxIter=3, stepSize=0.1, subsamplingRate=0.8, maxDepth=3))
 
 
-def test_train_save_reload_and_runs(spark, sf_small):
+def test_train_save_reload_and_runs(spark, sf_mid):
     task = dataclasses.replace(M.SOH_TASK, **SMALL)
-    first = PM.train_task(spark, sf_small, task).collect()
+    first = PM.train_task(spark, sf_mid, task).collect()
     assert {(r.algorithm, r.split) for r in first} == {(a, s) for a in M.ALGORITHMS for s in ("validation", "test")}
     assert sum(r.selected for r in first) == 2  # one algorithm, both splits
-    PM.train_task(spark, sf_small, task, run_id="run-a")
+    PM.train_task(spark, sf_mid, task, run_id="run-a")
     runs = PM.runs_table(spark)
     assert runs.where(F.col("target") == task.target).count() == 12
     assert runs.where(F.col("run_id") == "run-a").count() == 6
