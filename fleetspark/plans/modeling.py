@@ -174,6 +174,7 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
     base = ("models", task.target, version)
     models[winner].write().save(output_path(spark, *base, "model"))
     reloaded = PipelineModel.load(output_path(spark, *base, "model"))
+    _check_reload(models[winner], reloaded, frame.where(F.col("split") == "test").limit(200))
     keep = [task.id_column] + ([task.cycle_column] if task.cycle_column else []) + ["split", "label"]
     if "fold" in frame.columns:
         keep.append("fold")
@@ -198,12 +199,21 @@ def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: st
     runs = runs.checkpoint(eager=True)
     with _RUNS_LOCK:
         runs.write.mode("append").parquet(append_path(spark, *RUNS))
-    del reloaded
     train.unpersist()
     return metrics.select("algorithm", "split", "n_rows", "mae", "rmse", "r2",
                           (F.col("algorithm") == winner).alias("selected"))
 
 
+def _check_reload(model: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> None:
+    """The reloaded model must predict what the fitted one does (a few rows)."""
+    rows = rows.cache()
+    a = [r.prediction for r in model.transform(rows).select("prediction").collect()]
+    b = [r.prediction for r in reloaded.transform(rows).select("prediction").collect()]
+    rows.unpersist()
+    if a != b:
+        raise RuntimeError("the saved model does not reproduce the fitted model's predictions")
+
+
 def train_soh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_task(spark, data_dir, M.SOH_TASK)
 
