@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators.cleaning import RECIPES, clean_materialized
 from fleetspark.sources.catalog import load_dataset
+from fleetspark.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger("fleetspark.jobs")
 
 
 def raw(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return load_dataset(spark, data_dir, key)
 
 

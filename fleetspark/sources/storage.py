@@ -106,3 +106,18 @@ def upsert_table(df: DataFrame, spark: SparkSession, key: str, *parts: str) -> D
 def append_path(spark: SparkSession, *parts: str) -> str:
     """Folder of an append-only table (runs, health log): rows are only added."""
     return output_path(spark, *parts)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Jobs checkpoint into ``spark.checkpoint.dir``. When the session has
+    none: a local session gets a fresh scratch folder (there is only one
+    machine); a cluster session is an error, since a machine-local folder
+    would not be shared by the executors."""
+    sc = spark.sparkContext
+    if spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir():
+        return
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetspark-checkpoints-"))

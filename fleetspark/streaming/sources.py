@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.sources.catalog import table_path
-from fleetspark.sources.storage import output_path
+from fleetspark.sources.storage import ensure_checkpoint_dir, output_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch: int = 1) -> DataFrame:
@@ -23,5 +23,6 @@ def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch:
 def stream_location(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of a stream over one input folder;
     rerunning over the same input resumes from the checkpoint."""
+    ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return output_path(spark, "streams", name, tag, "data"), output_path(spark, "streams", name, tag, "checkpoint")
