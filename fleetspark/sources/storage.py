@@ -71,6 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path (local or on a cluster file system) is a single file."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def output_exists(spark: SparkSession, *parts: str) -> bool:
     return latest_version(spark, *parts) is not None
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.sources.catalog import table_path
-from fleetspark.sources.storage import ensure_checkpoint_dir, output_path
+from fleetspark.sources.storage import ensure_checkpoint_dir, is_file, output_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch: int = 1) -> DataFrame:
@@ -16,7 +16,7 @@ def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch:
     one-file glob, so a folder of many part files streams the same way."""
     path = table_path(data_dir, key)
     schema = spark.read.parquet(path).schema
-    pattern = path[:-1] + "[" + path[-1] + "]" if os.path.isfile(path) else path
+    pattern = path[:-1] + "[" + path[-1] + "]" if is_file(spark, path) else path
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
