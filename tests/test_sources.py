@@ -44,3 +44,13 @@ def test_versions_and_upsert(spark):
     rerun = upsert_table(again, spark, "vehicle_id", "test_tables", "plan")
     assert sorted(map(tuple, rerun.collect())) == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(map(tuple, read_output(spark, "test_tables", "plan").collect())) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_file_checks_and_checkpoint_folder(spark, sf_small):
+    from fleetspark.sources.storage import ensure_checkpoint_dir, is_file
+
+    assert is_file(spark, os.path.join(sf_small, "battery.parquet"))
+    assert not is_file(spark, sf_small)
+    before = spark.sparkContext.getCheckpointDir()
+    ensure_checkpoint_dir(spark)  # already set: left as it is
+    assert spark.sparkContext.getCheckpointDir() == before
