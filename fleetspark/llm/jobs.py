@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, line_dedup, packing, quality_rules, simhash
+from fleetspark.llm import decontamination, licence_scan, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup
 from fleetspark.sources.storage import ensure_checkpoint_dir
 
 
@@ -26,6 +27,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and position of every document, in eight shards of nearly equal bytes.
+    ``grown_shard`` is for laws by which more shards leave rows in place; here null."""
+    shards = sharding.shard_by_bytes(_table(spark, data_dir, "documents"))
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, by a model of the rated ones: toxic texts are
+    grade 0, other poor ones 1, good ones 2."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    docs = _table(spark, data_dir, "documents")
+    model = quality_classifier.train(docs, _table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")))
+    return quality_classifier.score(docs, model)
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences that documents are or state."""
+    return licence_scan.find_licences(_table(spark, data_dir, "documents"), licence_scan.known_licences(spark))
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once word sequences found elsewhere are removed."""
+    return substring_dedup.remove_repeats_digest(_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its near-duplicate group."""
     return simhash.find_groups(_table(spark, data_dir, "documents"))
