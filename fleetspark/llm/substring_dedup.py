@@ -18,7 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.texts import split_words, window_hashes, word_hashes
@@ -68,33 +68,23 @@ def kept_words(text: bytes | None, repeated: np.ndarray | None, copied: bool) ->
     return len(words), [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
 
 
-def _hash_lists(function, *columns: str) -> Column:
-    def compute(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*row).view(np.int64) for row in _rows(*arrays)], pa.list_(pa.int64()))
+def _hashes(values: pa.Scalar) -> np.ndarray | None:
+    return None if values.as_py() is None else np.array(values.as_py(), np.int64).view(np.uint64)
 
-    if len(columns) == 1:
-        def one(texts: pa.Array) -> pa.Array:
-            return compute(texts)
 
-        return F.arrow_udf(one, "array<bigint>")(*columns)
+def _anchors_of(texts: pa.Array) -> pa.Array:
+    return pa.array([anchors(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
-    def two(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        return compute(texts, repeated)
 
-    return F.arrow_udf(two, "array<bigint>")(*columns)
-
-
-def _rows(texts: pa.Array, repeated: pa.Array | None = None):
-    if repeated is None:
-        return ((text.as_py(),) for text in texts)
-    return ((text.as_py(), None if found.as_py() is None else np.array(found.as_py(), np.int64).view(np.uint64)) for text, found in zip(texts, repeated))
+def _windows_of(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    return pa.array([extended_windows(text.as_py(), _hashes(found)).view(np.int64) for text, found in zip(texts, repeated)], pa.list_(pa.int64()))
 
 
 def _repeated(hashes: DataFrame) -> DataFrame:
     """Per text, its hashes that occur more than once anywhere. ``hashes`` has columns
-    text_id, hash."""
+    key, hash."""
     often = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    return hashes.join(often, "hash").groupBy("text_id").agg(F.collect_set("hash").alias("repeated"))
+    return hashes.join(often, "hash").groupBy("key").agg(F.collect_set("hash").alias("repeated"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -113,21 +103,21 @@ def remove_repeats_digest(docs: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, output, name: str) -> DataFrame:
-    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    copies = docs.select("doc_id", key.alias("key"))
-    counts = copies.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied"))
-    texts = docs.select(key.alias("key"), F.col("text").cast("binary").alias("text")).dropDuplicates(["key"])
-    texts = texts.select("key", F.col("key.a").alias("text_id"), "text")
+    # Texts are dealt by this one column, so that all steps below share one shuffle of them.
+    text = F.coalesce("text", F.lit(""))
+    copies = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.cast("binary").alias("text"))
+    texts = copies.groupBy("key").agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied"))
 
-    at_anchors = _repeated(texts.select("text_id", F.explode(_hash_lists(anchors, "text")).alias("hash")))
-    windows = texts.join(at_anchors, "text_id").select("text_id", F.explode(_hash_lists(extended_windows, "text", "repeated")).alias("hash"))
-    found = texts.join(counts, "key").join(_repeated(windows), "text_id", "left")
+    hashes = lambda function, *columns: F.explode(F.arrow_udf(function, "array<bigint>")(*columns)).alias("hash")
+    at_anchors = _repeated(texts.select("key", hashes(_anchors_of, "text")))
+    windows = texts.join(at_anchors, "key").select("key", hashes(_windows_of, "text", "repeated"))
+    found = texts.join(_repeated(windows), "key", "left")
 
     def finish(texts: pa.Array, repeated: pa.Array, copied: pa.Array) -> pa.Array:
-        rows = [kept_words(text, hashes, copy.as_py()) for (text, hashes), copy in zip(_rows(texts, repeated), copied)]
+        rows = [kept_words(text.as_py(), _hashes(found), copy.as_py()) for text, found, copy in zip(texts, repeated, copied)]
         columns = [pa.array([n for n, _ in rows], pa.int64()), pa.array([n - len(kept) for n, kept in rows], pa.int64()),
                    pa.array([output(kept) for _, kept in rows], pa.string())]
         return pa.StructArray.from_arrays(columns, names=["n_words", "n_removed", name])
 
     kept = found.select("key", F.arrow_udf(finish, f"struct<n_words:bigint,n_removed:bigint,{name}:string>")("text", "repeated", "copied").alias("kept"))
-    return copies.join(kept, "key").select("doc_id", "kept.*")
+    return copies.select("doc_id", "key").join(kept, "key").select("doc_id", "kept.*")
