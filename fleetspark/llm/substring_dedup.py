@@ -27,6 +27,8 @@ WINDOW_WORDS = 35
 #: Every difference modulo the period is one between two members of the cover.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
+#: Anchors only tell where to look, so 48 bits of their hashes do, and take less room in a shuffle.
+_ANCHOR_BITS = np.uint64(2**48 - 1)
 
 
 def _anchor_starts(n_words: int) -> np.ndarray:
@@ -34,19 +36,23 @@ def _anchor_starts(n_words: int) -> np.ndarray:
     return starts[starts <= n_words - ANCHOR_WORDS]
 
 
+def _anchor_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return window_hashes(hashes, ANCHOR_WORDS, starts) & _ANCHOR_BITS
+
+
 def anchors(text: bytes | None) -> np.ndarray:
     """Hashes at the cover positions of a text that has a whole window."""
     words = split_words(text)
     if len(words) < WINDOW_WORDS:
         return np.empty(0, np.uint64)
-    return window_hashes(word_hashes(words), ANCHOR_WORDS, _anchor_starts(len(words)))
+    return _anchor_hashes(word_hashes(words), _anchor_starts(len(words)))
 
 
 def extended_windows(text: bytes, repeated: np.ndarray) -> np.ndarray:
     """Hashes of the windows around a text's repeated anchors."""
     hashes = word_hashes(split_words(text))
     starts = _anchor_starts(len(hashes))
-    hits = starts[np.isin(window_hashes(hashes, ANCHOR_WORDS, starts), repeated)]
+    hits = starts[np.isin(_anchor_hashes(hashes, starts), repeated)]
     near = np.zeros(len(hashes) - WINDOW_WORDS + 1, bool)
     for back in range(PERIOD):
         at = hits - back
@@ -106,12 +112,13 @@ def _search(docs: DataFrame, output, name: str) -> DataFrame:
     # Texts are dealt by this one column, so that all steps below share one shuffle of them.
     text = F.coalesce("text", F.lit(""))
     copies = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.cast("binary").alias("text"))
-    texts = copies.groupBy("key").agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied"))
+    texts = copies.groupBy("key").agg(F.first("text").alias("text"))
+    counts = copies.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied"))
 
     hashes = lambda function, *columns: F.explode(F.arrow_udf(function, "array<bigint>")(*columns)).alias("hash")
     at_anchors = _repeated(texts.select("key", hashes(_anchors_of, "text")))
     windows = texts.join(at_anchors, "key").select("key", hashes(_windows_of, "text", "repeated"))
-    found = texts.join(_repeated(windows), "key", "left")
+    found = texts.join(counts, "key").join(_repeated(windows), "key", "left")
 
     def finish(texts: pa.Array, repeated: pa.Array, copied: pa.Array) -> pa.Array:
         rows = [kept_words(text.as_py(), _hashes(found), copy.as_py()) for text, found, copy in zip(texts, repeated, copied)]
