@@ -1,7 +1,8 @@
 """Line deduplication by content-defined chunks.
 
-A text's lines are hashed, and a rolling hash over neighbouring line hashes decides
-where a chunk ends. Boundaries thus depend on the lines around them only: inserting
+A text's lines are hashed, and a rolling hash over two neighbouring line hashes decides
+where a chunk ends: where it is even after an odd one, so that chunks have two lines or
+more, and four on average. Boundaries thus depend on the lines around them only: inserting
 or deleting lines elsewhere does not shift them, and a passage copied into another
 document falls into the same chunks there. Chunks of two or more lines that occur
 more than once in the corpus are compared byte for byte; the first copy stays and the
@@ -18,20 +19,15 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.texts import row_key, unused_name
 
-#: A chunk ends after a line where the rolling hash is divisible by this.
-DIVISOR = 3
-#: Lines that the rolling hash looks at.
-ROLLING_LINES = 2
-
 
 def _chunks(lines: Column) -> Column:
     """Array of (start, length, digest) of a text's chunks with two or more lines."""
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     last = F.size(lines) - 1
-    rolling = lambda hashes, i: F.xxhash64(F.slice(hashes, F.greatest(i - (ROLLING_LINES - 2), F.lit(1)), ROLLING_LINES))
+    is_even = lambda h, i: F.pmod(F.xxhash64(F.get(h, i - 1), F.get(h, i)), F.lit(2)) == 0
     # The arrays are wrapped as one-element arrays so that each is computed once for a text, not once for each line.
     return F.flatten(F.transform(F.array(hashes), lambda h: F.flatten(F.transform(
-        F.array(F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolling(h, i), F.lit(DIVISOR)) == 0))),
+        F.array(F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (is_even(h, i) & ~is_even(h, i - 1)))),
         lambda ends: F.filter(
             F.transform(ends, lambda end, k: _chunk(h, F.when(k > 0, F.get(ends, k - 1) + 1).otherwise(0), end)),
             lambda chunk: chunk["length"] > 1)))))
@@ -55,7 +51,7 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") ->
     keyed = docs.withColumn(key, row_key())
     lines = F.split("text", "\n")
 
-    found = docs.select(row_key().alias("key"), F.explode(_chunks(lines)).alias("chunk")).select("key", "chunk.*")
+    found = docs.select(row_key().alias("key"), F.explode(_chunks(lines)).alias("chunk")).select("key", "chunk.*").checkpoint()
     repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
     suspects = (found.join(repeated, "digest").groupBy("key")
                 .agg(F.collect_set(F.struct("start", "length", "digest")).alias("chunks")))
