@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.texts import split_words, unused_name, window_hashes, word_hashes
+from fleetspark.operators.joins import fits_broadcast
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SYMBOLS = b"#*$%&|<>"
@@ -36,6 +37,8 @@ MIN_GROUP = 200
 #: Squared Mahalanobis distance from which a document is an outlier (the chi-square
 #: quantile with four degrees of freedom at 1 - 1e-6).
 MAX_DISTANCE = 33.4
+#: Estimates (about 300 bytes each) that are sent to the documents; with more, the join shuffles.
+MAX_BROADCAST = 100_000
 
 _NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -76,7 +79,8 @@ def _measure_all(texts: pa.Array) -> pa.Array:
 def text_statistics(text: Column) -> Column:
     """A struct of ``STATISTICS`` for a text column."""
     kind = "struct<" + ",".join(f"{name}:bigint" for name in STATISTICS) + ">"
-    return F.arrow_udf(_measure_all, kind)(text.cast("binary"))
+    # Declared nondeterministic so that Spark computes it once, not again for each filter on its fields.
+    return F.arrow_udf(_measure_all, kind).asNondeterministic()(text.cast("binary"))
 
 
 def base_failed(stats: Column) -> Column:
@@ -198,5 +202,7 @@ def keep_good(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     name = unused_name(docs, "text_stats")
     measured = lambda df: df.withColumn(name, text_statistics(F.col("text")))
     estimates = fit_estimates(measured(docs).select("lang", "source", F.col(name).alias("stats")), min_group).checkpoint()
+    if fits_broadcast(estimates, MAX_BROADCAST):
+        estimates = F.broadcast(estimates)
     kept, failed = unused_name(docs, "is_kept"), unused_name(docs, "has_failed")
     return judge(measured(docs), estimates, name, kept, failed).filter(F.col(kept)).select(*docs.columns)
