@@ -250,8 +250,7 @@ def build_pipeline(train: DataFrame, task: ModelTask, numeric: list[str], catego
     for c in categorical:
         stages.append(StringIndexer(inputCol=f"__cat_{c}", outputCol=f"__idx_{c}", handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"__idx_{c}", outputCol=f"__oh_{c}", dropLast=True,
-                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"__idx_{c}", outputCol=f"__oh_{c}", dropLast=True))
         vec_inputs.append(f"__oh_{c}")
     stages.append(VectorAssembler(inputCols=vec_inputs, outputCol="features", handleInvalid="keep"))
     stages.append(build_estimator(algorithm, task))
@@ -274,6 +273,9 @@ def expanded_feature_names(model: PipelineModel, numeric: list[str], categorical
     for c in categorical:
         labels = idx[f"__cat_{c}"].labelsArray[0]
         names += [f"{c}_{lab}" for lab in labels]  # dropLast drops only the unseen-category slot
+    width = getattr(model.stages[-1], "numFeatures", len(names))
+    if width != len(names):
+        raise ValueError(f"{len(names)} feature names for {width} features")
     return names
 
 

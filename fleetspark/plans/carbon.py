@@ -18,3 +18,7 @@ def carbon_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_carbon_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     return CB.vehicle_carbon_scenario(raw(spark, data_dir, "carbon_requests"), raw(spark, data_dir, "carbon"))
+
+
+def monthly_trip_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CB.monthly_trip_emissions(raw(spark, data_dir, "fleet_routes"), raw(spark, data_dir, "carbon"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark.operators import charging_demand as D
 from fleetspark.operators import geo as G
 from fleetspark.plans._io import raw
 from fleetspark.sources.storage import write_table
@@ -40,3 +41,11 @@ def city_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_charging_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.vehicle_charging_access(raw(spark, data_dir, "fleet_readiness"), scored_routes(spark, data_dir))
+
+
+def station_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.station_utilisation(raw(spark, data_dir, "charging_sessions"), raw(spark, data_dir, "charging_stations"))
+
+
+def route_energy_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.route_energy_need(raw(spark, data_dir, "fleet_routes"), raw(spark, data_dir, "charging_stations"))

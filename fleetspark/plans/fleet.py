@@ -20,9 +20,11 @@ def top_ev_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_transition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-vehicle plan, upserted into the ``transition_plan`` table by vehicle id."""
-    plan = FL.vehicle_transition_plan(raw(spark, data_dir, "fleet_readiness"))
-    return upsert_table(plan, spark, "vehicle_id", "transition_plan")
+    """Per-vehicle plan, upserted into the ``transition_plan`` table by vehicle id.
+    Returns the vehicles of this input; the table also keeps those of earlier ones."""
+    plan = FL.vehicle_transition_plan(raw(spark, data_dir, "fleet_readiness")).checkpoint()
+    upsert_table(plan, spark, "vehicle_id", "transition_plan")
+    return plan
 
 
 def readiness_scores(df: DataFrame) -> DataFrame:
