@@ -209,18 +209,16 @@ def capped_sample(df: DataFrame, cap: int = 50_000, seed: int = SEED) -> DataFra
 def preprocessing_stage(train: DataFrame, numeric: list[str]) -> tuple[SQLTransformer, dict]:
     """Impute with training medians and standardise with the training mean
     and population std, as one SQL stage with the statistics as constants."""
-    stats = train.agg(*[
-        F.struct(F.percentile(nan_to_null(F.col(c).cast("double")), F.lit(0.5)).alias("med"),
-                 F.avg(nan_to_null(F.col(c).cast("double"))).alias("mean"),
-                 F.stddev_pop(nan_to_null(F.col(c).cast("double"))).alias("std")).alias(c)
-        for c in numeric]).first()
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in numeric}
+    medians = train.agg(*[F.percentile(v, F.lit(0.5)).alias(c) for c, v in values.items()]).first() if numeric else None
+    medians = {c: 0.0 if medians[c] is None else medians[c] for c in numeric}
+    filled = {c: F.coalesce(v, F.lit(medians[c])) for c, v in values.items()}
+    stats = train.agg(*[F.struct(F.avg(v).alias("mean"), F.stddev_pop(v).alias("std")).alias(c)
+                        for c, v in filled.items()]).first() if numeric else None
     fitted = {}
     exprs = []
     for i, c in enumerate(numeric):
-        s = stats[c] if stats is not None else None
-        med = s["med"] if s and s["med"] is not None else 0.0
-        mean = s["mean"] if s and s["mean"] is not None else 0.0
-        std = s["std"] if s and s["std"] else 1.0
+        med, mean, std = medians[c], stats[c]["mean"] or 0.0, stats[c]["std"] or 1.0
         fitted[c] = {"median": med, "mean": mean, "std": std}
         v = f"CASE WHEN isnan(CAST(`{c}` AS DOUBLE)) THEN NULL ELSE CAST(`{c}` AS DOUBLE) END"
         exprs.append(f"(coalesce({v}, {med!r}D) - {mean!r}D) / {std!r}D AS `__x{i}`")
@@ -292,25 +290,43 @@ class TrainResult:
     failures: dict
 
 
+#: Trees are grown with a job for every level, so the rows lie in no more partitions than they fill.
+ROWS_PER_PARTITION = 50_000
+
+
+def fit_preprocessing(train: DataFrame, task: ModelTask, numeric, categorical) -> tuple[PipelineModel, DataFrame]:
+    """The preprocessing steps fitted to ``train``, and its rows after them
+    (features, label; cached), which all algorithms share."""
+    pipeline, _ = build_pipeline(train, task, numeric, categorical, "linear")
+    steps = Pipeline(stages=pipeline.getStages()[:-1]).fit(train)
+    partitions = max(1, math.ceil(train.count() / ROWS_PER_PARTITION))
+    return steps, steps.transform(train).select("features", "label").coalesce(partitions).cache()
+
+
 def fit_candidates(train: DataFrame, task: ModelTask, numeric, categorical, algorithms=ALGORITHMS,
-                   parallelism: int = 3):
-    """Fit every algorithm; independent fits run as concurrent Spark jobs. A
-    failing candidate is reported and skipped."""
-    def fit(alg):
+                   parallelism: int = 3, on_fitted=lambda algorithm, model, seconds: None) -> dict:
+    """Fit every algorithm; independent fits run as concurrent Spark jobs, and
+    each is handed to ``on_fitted`` as soon as it is done. A failing candidate is
+    skipped; returns the failures by algorithm."""
+    if not algorithms:
+        return {}
+    steps, features = fit_preprocessing(train, task, numeric, categorical)
+
+    def fit(algorithm):
         start = time.time()
-        pipe, fitted = build_pipeline(train, task, numeric, categorical, alg)
-        return alg, pipe.fit(train), time.time() - start, fitted
+        model = build_estimator(algorithm, task).fit(features)
+        on_fitted(algorithm, PipelineModel([*steps.stages, model]), time.time() - start)
 
-    models, seconds, failures = {}, {}, {}
+    failures = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = {alg: pool.submit(fit, alg) for alg in algorithms}
-        for alg, fut in futures.items():
+        futures = {algorithm: pool.submit(fit, algorithm) for algorithm in algorithms}
+        for algorithm, future in futures.items():
             try:
-                _, m, secs, _ = fut.result()
-                models[alg], seconds[alg] = m, secs
+                future.result()
             except Exception as exc:  # a failing candidate is skipped
-                failures[alg] = f"{type(exc).__name__}: {exc}"
-    return models, seconds, failures
+                failures[algorithm] = f"{type(exc).__name__}: {exc}"
+    features.unpersist()
+    return failures
 
 
 def predictions(models: dict, data: DataFrame, keep=("split",)) -> DataFrame:

@@ -1,15 +1,14 @@
 """Model jobs: leakage screening, training tables, splits, training of the
 three targets, cross-validation, importances, residuals and the leaderboard.
 
-Trained models live under ``models/<target>/<version>`` in the output folder
-with their metadata and the split they were evaluated on; every candidate's
+Trained models live under ``models/<target>/<input files>/<version>`` in the output
+folder with their metadata and the split they were evaluated on; every candidate's
 metrics are appended to the ``model_runs`` table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +23,9 @@ from fleetspark.operators import features as FE
 from fleetspark.operators import modeling as M
 from fleetspark.operators.ranking import global_rank
 from fleetspark.plans._io import cleaned, run_concurrently
-from fleetspark.sources.storage import append_path, output_path, path_exists, write_table
+from fleetspark.sources.catalog import table_path
+from fleetspark.sources.storage import (append_path, ensure_checkpoint_dir, files_id, finish_run, latest_version, new_run_id, output_exists,
+                                        output_path, path_exists, read_output, resumable_run, write_table)
 
 log = logging.getLogger("fleetspark.models")
 # Appends to the runs table from concurrent trainings are serialised: two
@@ -33,9 +34,10 @@ _RUNS_LOCK = threading.Lock()
 FOLDS = 5
 RUNS = ("model_runs",)
 # Columns of the append-only runs table, one row per (target, version, algorithm, split).
-RUNS_SCHEMA = ("target string, version string, run_id string, algorithm string, split string, n_rows bigint, "
+RUNS_SCHEMA = ("target string, version string, source_id string, algorithm string, split string, n_rows bigint, "
                "mae double, rmse double, r2 double, winner boolean, trained_at timestamp, n_features bigint, "
-               "fit_seconds double, numeric_features string, categorical_features string, model_path string")
+               "fit_seconds double, numeric_features string, categorical_features string, model_path string, split_path string")
+TASKS = (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK)
 
 
 # ---------------------------------------------------------------- inputs
@@ -146,74 +148,82 @@ def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
-def _version() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-
-
 def split_rows(spark: SparkSession, data_dir: str, task: M.ModelTask):
     if task.dataset == "battery":
         return battery_split_rows(spark, data_dir, task)
     return readiness_split_rows(spark, data_dir)
 
 
-def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask, run_id: str | None = None) -> DataFrame:
+def source_id(spark: SparkSession, data_dir: str, *tasks: M.ModelTask) -> str:
+    """Names the files and settings that models of these tasks are trained with."""
+    paths = sorted({table_path(data_dir, task.dataset) for task in tasks})
+    return files_id(spark, paths, repr(tasks))
+
+
+def _prepared_split(spark: SparkSession, data_dir: str, task: M.ModelTask, run: tuple[str, ...]):
+    """The run's split rows and feature names, written by its first start."""
+    if not output_exists(spark, *run, "features"):
+        frame, numeric, categorical = split_rows(spark, data_dir, task)
+        write_table(frame, spark, *run, "split")
+        write_table(spark.createDataFrame([(numeric, categorical)], "numeric array<string>, categorical array<string>"),
+                    spark, *run, "features")
+    names = read_output(spark, *run, "features").first()
+    return read_output(spark, *run, "split"), names["numeric"], names["categorical"]
+
+
+def train_task(spark: SparkSession, data_dir: str, task: M.ModelTask) -> DataFrame:
     """Train the three candidates of a task, evaluate on validation and test,
-    select on test MAE, save and reload the winner, write metadata and append
-    every candidate to the runs table. Returns (algorithm, split, n_rows, mae,
-    rmse, r2, selected)."""
-    frame, numeric, categorical = split_rows(spark, data_dir, task)
-    frame = frame.checkpoint(eager=True)
-    train = frame.where(F.col("split") == "train").cache()
-    models, seconds, failures = M.fit_candidates(train, task, numeric, categorical)
-    if not models:
+    select on test MAE, write metadata and append every candidate to the runs
+    table. Returns (algorithm, split, n_rows, mae, rmse, r2, selected).
+
+    Each candidate is saved once fitted, and evaluated as reloaded. A stopped run
+    over unchanged files goes on with the candidates that it lacks."""
+    ensure_checkpoint_dir(spark)
+    source = source_id(spark, data_dir, task)
+    run = resumable_run(spark, "models", task.target, source)
+    version = run[-1]
+    frame, numeric, categorical = _prepared_split(spark, data_dir, task, run)
+
+    def save(algorithm: str, model: PipelineModel, seconds: float) -> None:
+        path = output_path(spark, *run, "candidates", algorithm, new_run_id())
+        model.write().save(path)
+        write_table(spark.createDataFrame([(path, seconds)], "path string, seconds double"), spark, *run, "fits", algorithm)
+
+    missing = [a for a in M.ALGORITHMS if not output_exists(spark, *run, "fits", a)]
+    failures = M.fit_candidates(frame.where(F.col("split") == "train"), task, numeric, categorical, missing, on_fitted=save)
+    fits = {a: read_output(spark, *run, "fits", a).first() for a in M.ALGORITHMS if a not in failures}
+    if not fits:
         raise RuntimeError(f"every candidate failed for {task.target}: {failures}")
+    for algorithm, reason in failures.items():
+        log.warning("%s for %s failed: %s", algorithm, task.target, reason)
+    models = {a: PipelineModel.load(fit["path"]) for a, fit in fits.items()}
+    seconds = {a: fit["seconds"] for a, fit in fits.items()}
     metrics = M.evaluate(models, frame).checkpoint(eager=True)
     rows = [r.asDict() for r in metrics.collect()]
     winner = M.select_winner(rows)
-    version = _version()
-    base = ("models", task.target, version)
-    models[winner].write().save(output_path(spark, *base, "model"))
-    reloaded = PipelineModel.load(output_path(spark, *base, "model"))
-    _check_reload(models[winner], reloaded, frame.where(F.col("split") == "test").limit(200))
-    keep = [task.id_column] + ([task.cycle_column] if task.cycle_column else []) + ["split", "label"]
-    if "fold" in frame.columns:
-        keep.append("fold")
-    frame.select(*keep, *[c for c in frame.columns if c not in keep]).write.parquet(output_path(spark, *base, "split"))
     sizes = {r["split"]: r["count"] for r in frame.groupBy("split").count().collect()}
-    result = M.TrainResult(task, numeric, categorical, models, metrics, seconds, winner, sizes, failures)
-    meta = M.metadata(result, version, rows)
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(
-        output_path(spark, *base, "metadata"))
-    n_features = len(numeric) + len(categorical)
+    meta = M.metadata(M.TrainResult(task, numeric, categorical, models, metrics, seconds, winner, sizes, failures), version, rows)
+    write_table(spark.createDataFrame([(meta,)], "value string"), spark, *run, "metadata")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    by_algorithm = lambda values: F.create_map(*[F.lit(x) for item in values.items() for x in item])[F.col("algorithm")]
     runs = metrics.select(
-        F.lit(task.target).alias("target"), F.lit(version).alias("version"),
-        F.lit(run_id).cast("string").alias("run_id"),
+        F.lit(task.target).alias("target"), F.lit(version).alias("version"), F.lit(source).alias("source_id"),
         "algorithm", "split", "n_rows", "mae", "rmse", "r2",
         (F.col("algorithm") == winner).alias("winner"), F.lit(now).cast("timestamp").alias("trained_at"),
-        F.lit(n_features).cast("bigint").alias("n_features"),
-        F.create_map(*[x for a, s in seconds.items() for x in (F.lit(a), F.lit(float(s)))])[F.col("algorithm")]
-        .alias("fit_seconds"),
+        F.lit(len(numeric) + len(categorical)).cast("bigint").alias("n_features"),
+        by_algorithm(seconds).alias("fit_seconds"),
         F.lit(",".join(numeric)).alias("numeric_features"), F.lit(",".join(categorical)).alias("categorical_features"),
-        F.lit(output_path(spark, *base, "model")).alias("model_path"))
-    runs = runs.checkpoint(eager=True)
+        by_algorithm({a: fit["path"] for a, fit in fits.items()}).alias("model_path"),
+        F.lit(latest_version(spark, *run, "split")).alias("split_path"))
     with _RUNS_LOCK:
-        runs.write.mode("append").parquet(append_path(spark, *RUNS))
-    train.unpersist()
+        earlier = runs_table(spark)
+        if earlier is None or earlier.where(F.col("version") == version).isEmpty():
+            runs.write.mode("append").parquet(append_path(spark, *RUNS))
+    finish_run(spark, run)
     return metrics.select("algorithm", "split", "n_rows", "mae", "rmse", "r2",
                           (F.col("algorithm") == winner).alias("selected"))
 
 
-def _check_reload(model: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> None:
-    """The reloaded model must predict what the fitted one does (a few rows)."""
-    rows = rows.cache()
-    a = [r.prediction for r in model.transform(rows).select("prediction").collect()]
-    b = [r.prediction for r in reloaded.transform(rows).select("prediction").collect()]
-    rows.unpersist()
-    if a != b:
-        raise RuntimeError("the saved model does not reproduce the fitted model's predictions")
-
-
 def train_soh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_task(spark, data_dir, M.SOH_TASK)
 
@@ -232,69 +242,80 @@ def runs_table(spark: SparkSession) -> DataFrame | None:
     return spark.read.schema(RUNS_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
-def latest_winner(spark: SparkSession, target: str):
-    """(model, run row) of the most recent saved winner of a target, or None."""
+def latest_winner(spark: SparkSession, target: str, source: str | None = None):
+    """(model, run row) of the most recent saved winner of a target, or None;
+    with ``source``, only of those trained on these files."""
     runs = runs_table(spark)
     if runs is None:
         return None
-    row = (runs.where((F.col("target") == target) & F.col("winner") & (F.col("split") == "test"))
-           .orderBy(F.col("trained_at").desc(), F.col("version").desc()).limit(1).collect())
+    wanted = (F.col("target") == target) & F.col("winner") & (F.col("split") == "test")
+    if source is not None:
+        wanted &= F.col("source_id") == source
+    row = runs.where(wanted).orderBy(F.col("trained_at").desc(), F.col("version").desc()).limit(1).collect()
     if not row:
         return None
     return PipelineModel.load(row[0]["model_path"]), row[0].asDict()
 
 
-def winner_or_train(spark: SparkSession, data_dir: str, task: M.ModelTask):
-    found = latest_winner(spark, task.target)
-    if found is None:
-        train_task(spark, data_dir, task)
-        found = latest_winner(spark, task.target)
-    return found
+def _train_together(spark: SparkSession, data_dir: str, tasks) -> dict:
+    """Train several targets as concurrent Spark jobs; results or exceptions by target."""
+    return run_concurrently({t.target: (lambda t=t: train_task(spark, data_dir, t)) for t in tasks}, max_workers=len(TASKS))
 
 
-def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and derive the catalog (written), then train the three targets.
-    A target already trained by an earlier run over the same data is not
-    retrained, so a stopped run resumes from its completed targets."""
-    from fleetspark.plans.features import engineer_catalog
+def winners(spark: SparkSession, data_dir: str, tasks=None) -> list:
+    """(task, model, run row) of every target's latest winner over these files;
+    targets without one are trained first."""
+    ensure_checkpoint_dir(spark)
+    tasks = tasks or TASKS
+    sources = {t.target: source_id(spark, data_dir, t) for t in tasks}
+    found = {t.target: latest_winner(spark, t.target, sources[t.target]) for t in tasks}
+    for result in _train_together(spark, data_dir, [t for t in tasks if found[t.target] is None]).values():
+        if isinstance(result, Exception):
+            raise result
+    return [(t, *(found[t.target] or latest_winner(spark, t.target, sources[t.target]))) for t in tasks]
 
-    engineer_catalog(spark, data_dir).collect()
-    run_id = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    tasks = (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK)
 
-    def done(task) -> bool:
-        runs = runs_table(spark)
-        return runs is not None and runs.where(
-            (F.col("run_id") == run_id) & (F.col("target") == task.target)).limit(1).count() > 0
+def train_all_models(spark: SparkSession, data_dir: str, tasks=None) -> DataFrame:
+    """Clean and derive the catalog (written), then train the three targets. A
+    stopped run over unchanged files goes on with the targets that it lacks; after
+    a finished one, all are trained anew."""
+    from fleetspark.plans.features import engineer_catalog
 
-    # The three targets train as concurrent Spark jobs; finished ones are skipped.
-    pending = {t.target: (lambda t=t: train_task(spark, data_dir, t, run_id)) for t in tasks if not done(t)}
-    for target, res in run_concurrently(pending, max_workers=3).items():
-        if isinstance(res, Exception):
-            log.warning("training %s failed: %s", target, res)
-    runs = runs_table(spark)
-    out = []
-    for task in tasks:
-        latest = runs.where((F.col("run_id") == run_id) & (F.col("target") == task.target)) if runs else None
-        if latest is None or latest.limit(1).count() == 0:
-            continue
-        version = latest.agg(F.max("version")).scalar()
-        out.append(latest.where(F.col("version") == version).select(
-            "target", "algorithm", "split", "mae", "rmse", "r2", "fit_seconds", F.col("winner").alias("selected")))
-    if not out:
+    ensure_checkpoint_dir(spark)
+    tasks = tasks or TASKS
+    run = resumable_run(spark, "training", source_id(spark, data_dir, *tasks))
+    if not output_exists(spark, *run, "catalog"):
+        write_table(engineer_catalog(spark, data_dir), spark, *run, "catalog")
+    pending = [t for t in tasks if not output_exists(spark, *run, t.target)]
+
+    def train(task: M.ModelTask) -> None:
+        train_task(spark, data_dir, task)
+        _, row = latest_winner(spark, task.target, source_id(spark, data_dir, task))
+        rows = runs_table(spark).where((F.col("target") == task.target) & (F.col("version") == row["version"]))
+        write_table(rows, spark, *run, task.target)
+
+    results = run_concurrently({t.target: (lambda t=t: train(t)) for t in pending}, max_workers=len(TASKS))
+    failed = {target: result for target, result in results.items() if isinstance(result, Exception)}
+    for target, reason in failed.items():
+        log.warning("training %s failed: %s", target, reason)
+    if len(failed) == len(tasks):
         raise RuntimeError("every target failed to train")
-    return reduce(DataFrame.unionByName, out)
+    if not failed:
+        finish_run(spark, run)
+    return reduce(DataFrame.unionByName, [
+        read_output(spark, *run, t.target).select("target", "algorithm", "split", "mae", "rmse", "r2", "fit_seconds",
+                                                  F.col("winner").alias("selected"))
+        for t in tasks if t.target not in failed])
 
 
 # ---------------------------------------------------------------- after training
 
-def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def residuals(spark: SparkSession, data_dir: str, tasks=None) -> DataFrame:
     """Actual, predicted and residual of each target's saved winner on its
     saved test split."""
     frames = []
-    for task in (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK):
-        model, run = winner_or_train(spark, data_dir, task)
-        split = spark.read.parquet(run["model_path"].rsplit("/", 1)[0] + "/split").where(F.col("split") == "test")
+    for task, model, run in winners(spark, data_dir, tasks):
+        split = spark.read.parquet(run["split_path"]).where(F.col("split") == "test")
         pred = model.transform(split)
         cycle = F.col(task.cycle_column).cast("double") if task.cycle_column else F.lit(None).cast("double")
         rows = pred.select(F.lit(task.target).alias("target"), F.col(task.id_column).cast("bigint").alias("row_id"),
@@ -306,12 +327,11 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importances(spark: SparkSession, data_dir: str, tasks=None) -> DataFrame:
     """Impurity importances of each target's saved winner when it is a tree
     model; readiness keeps the 20 largest."""
     rows = []
-    for task in (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK):
-        model, run = winner_or_train(spark, data_dir, task)
+    for task, model, run in winners(spark, data_dir, tasks):
         est = model.stages[-1]
         if not hasattr(est, "featureImportances"):
             continue
@@ -331,9 +351,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trained candidate from the runs table with its test metrics and
     rank within its target and version; trains the targets if none exist."""
+    ensure_checkpoint_dir(spark)
     if runs_table(spark) is None:
-        for task in (M.SOH_TASK, M.RUL_TASK, M.READINESS_TASK):
-            train_task(spark, data_dir, task)
+        winners(spark, data_dir)
     runs = runs_table(spark).where(F.col("split") == "test")
     w = Window.partitionBy("target", "version").orderBy(F.col("mae").asc_nulls_last(), F.col("algorithm"))
     return runs.select(
@@ -342,41 +362,59 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.row_number().over(w).cast("bigint").alias("rank"))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold MAE per (target, algorithm) over consecutive blocks of the
-    training rows; the folds are written with the results. All fold fits
-    run as concurrent Spark jobs."""
-    jobs, frames = [], {}
-    for task in (M.SOH_TASK, M.RUL_TASK):
-        frame, numeric, cat = battery_split_rows(spark, data_dir, task)
-        train = frame.where(F.col("split") == "train")
-        frames[task.target] = (task, train, numeric, cat)
-    rframe, rnum, rcat = readiness_split_rows(spark, data_dir)
-    rtrain = rframe.where(F.col("split") == "train")
-    order = [M.seeded_order([F.col(c) for c in rtrain.columns])] + [F.col(c) for c in rtrain.columns]
-    sample = global_rank(M.capped_sample(rtrain), order, "__pos")
-    n = sample.agg(F.count(F.lit(1))).scalar()
-    sample = sample.withColumn("fold", F.floor(F.col("__pos") * F.lit(FOLDS) / n).cast("int")).drop("__pos")
-    frames[M.READINESS_TASK.target] = (M.READINESS_TASK, sample.checkpoint(eager=True), rnum, rcat)
-    for target, (task, train, numeric, cat) in frames.items():
-        write_table(train, spark, "cross_validation", target)
-        for alg in M.ALGORITHMS:
-            for k in range(FOLDS):
-                jobs.append((task, train, numeric, cat, alg, k))
-
-    def run(job):
-        task, train, numeric, cat, alg, k = job
-        fit_rows = train.where(F.col("fold") != k)
-        pipe, _ = M.build_pipeline(fit_rows, task, numeric, cat, alg)
-        model = pipe.fit(fit_rows)
-        held = model.transform(train.where(F.col("fold") == k))
-        mae = held.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-        return task.target, alg, k, mae
+def _fold_rows(spark: SparkSession, data_dir: str, task: M.ModelTask):
+    """A task's training rows with their fold, and its feature names."""
+    frame, numeric, categorical = split_rows(spark, data_dir, task)
+    train = frame.where(F.col("split") == "train")
+    if "fold" not in train.columns:
+        order = [M.seeded_order([F.col(c) for c in train.columns])] + [F.col(c) for c in train.columns]
+        sample = global_rank(M.capped_sample(train), order, "__pos")
+        n = sample.agg(F.count(F.lit(1))).scalar()
+        train = sample.withColumn("fold", F.floor(F.col("__pos") * F.lit(FOLDS) / n).cast("int")).drop("__pos")
+    return train, numeric, categorical
 
+
+def cross_validate(spark: SparkSession, data_dir: str, tasks=None) -> DataFrame:
+    """Five-fold MAE per (target, algorithm) over consecutive blocks of the
+    training rows. The folds and each fit's error are written as they are done, so
+    a stopped run over unchanged files goes on with the fits that it lacks."""
+    ensure_checkpoint_dir(spark)
+    tasks = tasks or TASKS
+    run = resumable_run(spark, "cross_validation", source_id(spark, data_dir, *tasks))
+    step = lambda task, fold, algorithm: (*run, "errors", f"{task.target}-{fold}-{algorithm}")
+
+    def prepare(task: M.ModelTask):
+        if not output_exists(spark, *run, task.target, "features"):
+            rows, numeric, categorical = _fold_rows(spark, data_dir, task)
+            write_table(rows, spark, *run, task.target, "folds")
+            write_table(spark.createDataFrame([(numeric, categorical)], "numeric array<string>, categorical array<string>"),
+                        spark, *run, task.target, "features")
+        return read_output(spark, *run, task.target, "folds"), *read_output(spark, *run, task.target, "features").first()
+
+    def features(task: M.ModelTask, fold: int):
+        rows, numeric, categorical = prepared[task.target]
+        steps, fitted = M.fit_preprocessing(rows.where(F.col("fold") != fold), task, numeric, categorical)
+        return fitted, steps.transform(rows.where(F.col("fold") == fold)).select("features", "label")
+
+    def measure(task: M.ModelTask, fold: int, algorithm: str) -> None:
+        train, held = inputs[task.target, fold]
+        error = M.build_estimator(algorithm, task).fit(train).transform(held).agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"))
+        write_table(error.select(F.lit(task.target).alias("target"), F.lit(algorithm).alias("algorithm"), "mae"),
+                    spark, *step(task, fold, algorithm))
+
+    # The slowest fits start first.
+    fits = [(t, k, a) for a in reversed(M.ALGORITHMS) for t in tasks for k in range(FOLDS)]
+    missing = [fit for fit in fits if not output_exists(spark, *step(*fit))]
     with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(run, jobs))
-    folds = spark.createDataFrame(results, "target string, algorithm string, fold int, mae double")
-    return folds.groupBy("target", "algorithm").agg(
+        prepared = dict(zip([t.target for t in tasks], pool.map(prepare, tasks)))
+        folds = [(t, k) for t in tasks for k in range(FOLDS) if any((t, k) == fit[:2] for fit in missing)]
+        inputs = dict(zip([(t.target, k) for t, k in folds], pool.map(lambda fold: features(*fold), folds)))
+        list(pool.map(lambda fit: measure(*fit), missing))
+    for train, _ in inputs.values():
+        train.unpersist()
+    errors = spark.read.parquet(*[latest_version(spark, *step(*fit)) for fit in fits])
+    finish_run(spark, run)
+    return errors.groupBy("target", "algorithm").agg(
         round_half_even(F.avg("mae"), 5).alias("cv_mae_mean"),
         round_half_even(F.stddev_pop("mae"), 5).alias("cv_mae_std"))
 

@@ -14,10 +14,12 @@ good version readable, and an upsert reads one version while writing the next.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "fleetspark.output.dir"
 RUN_PREFIX = "run="
@@ -109,6 +111,30 @@ def upsert_table(df: DataFrame, spark: SparkSession, key: str, *parts: str) -> D
     return write_table(df, spark, *parts)
 
 
+def files_id(spark: SparkSession, paths: list[str], settings: str = "") -> str:
+    """Names the present files under ``paths``, and the settings they are used with:
+    another id follows when a file is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file")))
+    total = files.agg(F.count(F.lit(1)).alias("n"), F.sum("file").alias("sum")).first()
+    return hashlib.sha256(f"{total['n']} {total['sum']} {settings}".encode()).hexdigest()[:16]
+
+
+def resumable_run(spark: SparkSession, *parts: str) -> tuple[str, ...]:
+    """Where a long job keeps its finished steps: the folder of the newest run under
+    ``parts`` if that run was stopped, else one for a new run. A run ends with
+    :func:`finish_run`."""
+    fs, hpath, _ = _fs(spark, output_path(spark, *parts))
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
+    if runs and not output_exists(spark, *parts, runs[-1], "finished"):
+        return (*parts, runs[-1])
+    return (*parts, new_run_id())
+
+
+def finish_run(spark: SparkSession, run: tuple[str, ...]) -> None:
+    write_table(spark.range(1), spark, *run, "finished")
+
+
 def append_path(spark: SparkSession, *parts: str) -> str:
     """Folder of an append-only table (runs, health log): rows are only added."""
     return output_path(spark, *parts)
