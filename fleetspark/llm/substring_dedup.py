@@ -14,10 +14,12 @@ pile up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 #: Anchors only tell where to look, so 48 bits of their hashes do, and take less room in a shuffle.
 _ANCHOR_BITS = np.uint64(2**48 - 1)
+#: Texts are told apart by 80 bits, which travel with every hash: among ten billion texts, the
+#: chance that any two share them is 1 in 24,000.
+KEY_BYTES = 10
 
 
 def _anchor_starts(n_words: int) -> np.ndarray:
@@ -78,12 +83,21 @@ def _hashes(values: pa.Scalar) -> np.ndarray | None:
     return None if values.as_py() is None else np.array(values.as_py(), np.int64).view(np.uint64)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor(level=6)
+    return pa.array([compressor.compress(text.as_py()) for text in texts], pa.binary())
+
+
+def _texts(compressed: pa.Array) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, (text.as_py() for text in compressed))
+
+
 def _anchors_of(texts: pa.Array) -> pa.Array:
-    return pa.array([anchors(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+    return pa.array([anchors(text).view(np.int64) for text in _texts(texts)], pa.list_(pa.int64()))
 
 
 def _windows_of(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-    return pa.array([extended_windows(text.as_py(), _hashes(found)).view(np.int64) for text, found in zip(texts, repeated)], pa.list_(pa.int64()))
+    return pa.array([extended_windows(text, _hashes(found)).view(np.int64) for text, found in zip(_texts(texts), repeated)], pa.list_(pa.int64()))
 
 
 def _repeated(hashes: DataFrame) -> DataFrame:
@@ -109,9 +123,11 @@ def remove_repeats_digest(docs: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, output, name: str) -> DataFrame:
-    # Texts are dealt by this one column, so that all steps below share one shuffle of them.
+    # Texts are dealt, compressed, by this one column, so that all steps below share one shuffle
+    # of them. It must not be nullable: joins would filter it, and their texts be shuffled apart.
     text = F.coalesce("text", F.lit(""))
-    copies = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.cast("binary").alias("text"))
+    key = F.coalesce(F.substring(F.unhex(F.md5(text)), 1, KEY_BYTES), F.lit(b""))
+    copies = docs.select("doc_id", key.alias("key"), F.arrow_udf(_compressed, "binary")(text.cast("binary")).alias("text"))
     texts = copies.groupBy("key").agg(F.first("text").alias("text"))
     counts = copies.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied"))
 
@@ -121,7 +137,7 @@ def _search(docs: DataFrame, output, name: str) -> DataFrame:
     found = texts.join(counts, "key").join(_repeated(windows), "key", "left")
 
     def finish(texts: pa.Array, repeated: pa.Array, copied: pa.Array) -> pa.Array:
-        rows = [kept_words(text.as_py(), _hashes(found), copy.as_py()) for text, found, copy in zip(texts, repeated, copied)]
+        rows = [kept_words(text, _hashes(found), copy.as_py()) for text, found, copy in zip(_texts(texts), repeated, copied)]
         columns = [pa.array([n for n, _ in rows], pa.int64()), pa.array([n - len(kept) for n, kept in rows], pa.int64()),
                    pa.array([output(kept) for _, kept in rows], pa.string())]
         return pa.StructArray.from_arrays(columns, names=["n_words", "n_removed", name])
