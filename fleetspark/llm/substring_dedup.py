@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.texts import split_words, window_hashes, word_hashes
+from fleetspark.llm.texts import join_grouped, split_words, window_hashes, word_hashes
 
 WINDOW_WORDS = 35
 #: Every difference modulo the period is one between two members of the cover.
@@ -104,7 +104,7 @@ def _repeated(hashes: DataFrame) -> DataFrame:
     """Per text, its hashes that occur more than once anywhere. ``hashes`` has columns
     key, hash."""
     often = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    return hashes.join(often, "hash").groupBy("key").agg(F.collect_set("hash").alias("repeated"))
+    return join_grouped(hashes, often, ["hash"]).groupBy("key").agg(F.collect_set("hash").alias("repeated"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

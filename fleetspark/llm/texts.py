@@ -42,6 +42,18 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def join_grouped(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows.join(groups, keys)``, where ``groups`` comes from a grouping by ``keys`` and
+    one key may have very many ``rows``.
+
+    Spark would join right on the grouping's shuffle, which keeps all rows of a key in one
+    task. A further join key makes it shuffle both sides for the join, and there adaptive
+    execution splits a task that is much larger than the others."""
+    part = unused_name(rows, "part")
+    of_key = F.pmod(F.xxhash64(*keys), F.lit(2))
+    return rows.withColumn(part, of_key).join(groups.withColumn(part, of_key), [*keys, part]).drop(part)
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """128 bits that identify a document by id and text. Never null, so a join
     on it also keeps rows without id; rows that repeat both share one key."""
