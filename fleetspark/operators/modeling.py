@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numeric import nan_to_null
+from fleetspark.operators import stats as S
 from fleetspark.operators.evaluation import regression_metrics
 from fleetspark.operators.ranking import global_rank
 
@@ -210,8 +211,8 @@ def preprocessing_stage(train: DataFrame, numeric: list[str]) -> tuple[SQLTransf
     """Impute with training medians and standardise with the training mean
     and population std, as one SQL stage with the statistics as constants."""
     values = {c: nan_to_null(F.col(c).cast("double")) for c in numeric}
-    medians = train.agg(*[F.percentile(v, F.lit(0.5)).alias(c) for c, v in values.items()]).first() if numeric else None
-    medians = {c: 0.0 if medians[c] is None else medians[c] for c in numeric}
+    medians = S.quantiles(train, numeric, [0.5]).first() if numeric else None
+    medians = {c: 0.0 if medians[c] is None else medians[c][0] for c in numeric}
     filled = {c: F.coalesce(v, F.lit(medians[c])) for c, v in values.items()}
     stats = train.agg(*[F.struct(F.avg(v).alias("mean"), F.stddev_pop(v).alias("std")).alias(c)
                         for c, v in filled.items()]).first() if numeric else None

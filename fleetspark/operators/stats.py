@@ -9,14 +9,16 @@ collected (it is one row) and baked into a model stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.sources.storage import ensure_checkpoint_dir
+
 EXACT = "exact"
 APPROX = "approx"
 DISTRIBUTED = "distributed"
 APPROX_ACCURACY = 10_000
-# Session setting that picks the quantile method for whole-table statistics.
+# Session setting that picks between the two exact methods.
 METHOD_SETTING = "fleetspark.quantiles"
 
 
@@ -30,10 +32,18 @@ def _quantile_expr(col: Column, probs: list[float], method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def resolve_method(df: DataFrame, method: str | None) -> str:
-    """An explicit method, else the session's ``fleetspark.quantiles``
-    setting, else exact."""
-    return method or df.sparkSession.conf.get(METHOD_SETTING, EXACT)
+def resolve_method(df: DataFrame, method: str | None = None) -> str:
+    """An explicit method, else the session's ``fleetspark.quantiles`` setting, else
+    ``exact`` in a local session and ``distributed`` on a cluster. The setting only
+    chooses between these two, which give the same values; approximation has to be
+    asked for by argument."""
+    if method:
+        return method
+    local = df.sparkSession.sparkContext.master.startswith("local")
+    chosen = df.sparkSession.conf.get(METHOD_SETTING, EXACT if local else DISTRIBUTED)
+    if chosen not in (EXACT, DISTRIBUTED):
+        raise ValueError(f"{METHOD_SETTING} must be {EXACT!r} or {DISTRIBUTED!r}, not {chosen!r}")
+    return chosen
 
 
 def quantiles(df: DataFrame, columns, probs, method: str | None = None) -> DataFrame:
@@ -48,58 +58,64 @@ def quantiles(df: DataFrame, columns, probs, method: str | None = None) -> DataF
     * ``approx``: ``percentile_approx`` with rank error 1/10,000.
     """
     method = resolve_method(df, method)
-    probs = [float(p) for p in probs]
+    columns, probs = list(columns), [float(p) for p in probs]
     if method == DISTRIBUTED:
-        return distributed_quantiles(df, columns, probs)
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("cid"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)
+        ])).alias("cell")).select("cell.*")
+        found = distributed_quantiles(cells, "cid", "x", probs)
+        return found.agg(*[F.max(F.when(F.col("cid") == i, F.col("quantiles"))).alias(c) for i, c in enumerate(columns)])
     return df.agg(*[
         _quantile_expr(nan_free(F.col(c).cast("double")), probs, method).alias(c) for c in columns
     ])
 
 
-def distributed_quantiles(df: DataFrame, columns, probs) -> DataFrame:
-    """Exact interpolated quantiles computed as Spark jobs with bounded memory.
-
-    The non-null values are counted per (column, value) with partial
-    aggregation, so repeated values collapse map-side. A running count over
-    each column's distinct values in value order (a window that sorts and
-    spills like any other) gives every value's rank range; the values at the
-    two ranks around p (n - 1) are picked with an equi-join on the column
-    plus a range condition against the few target ranks, and interpolated as
-    ``percentile`` does: (hi - pos) x_lo + (pos - lo) x_hi."""
-    from pyspark.sql import Window
-
-    columns = list(columns)
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("cid"), nan_free(F.col(c).cast("double")).alias("x"))
-        for i, c in enumerate(columns)])).alias("cell")).select("cell.*").where(F.col("x").isNotNull())
-    hist = cells.groupBy("cid", "x").agg(F.count(F.lit(1)).alias("w"))
-    running = Window.partitionBy("cid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("end", F.sum("w").over(running)).withColumn("start", F.col("end") - F.col("w"))
-    sizes = hist.groupBy("cid").agg(F.sum("w").alias("n"))
-    targets = sizes.select("cid", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")) \
-        .withColumn("pos", (F.col("n") - 1) * F.col("p")) \
-        .withColumn("lo", F.floor("pos").cast("bigint")).withColumn("hi", F.ceil("pos").cast("bigint"))
-    ends = targets.select(F.col("cid").alias("tcid"), "p", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("lo").alias("k")),
-        F.struct(F.lit(1).alias("side"), F.col("hi").alias("k")))).alias("t")).select("tcid", "p", "t.*")
-    # At most two rows per (column, probability): a bounded broadcast.
-    picked = ranked.join(F.broadcast(ends), (F.col("cid") == F.col("tcid")) & (F.col("k") >= F.col("start"))
-                         & (F.col("k") < F.col("end"))).select("cid", "p", "side", "x")
-    sides = picked.groupBy("cid", "p").agg(
-        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("x_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("x"))).alias("x_hi"))
-    values = targets.join(sides, ["cid", "p"]).select(
-        "cid", "p",
-        F.when((F.col("hi") == F.col("lo")) | (F.col("x_lo") == F.col("x_hi")), F.col("x_lo")).otherwise(
-            (F.col("hi") - F.col("pos")) * F.col("x_lo") + (F.col("pos") - F.col("lo")) * F.col("x_hi")
-        ).alias("v"))
-    order = F.create_map(*[x for i, p in enumerate(probs) for x in (F.lit(float(p)), F.lit(i))])
-    per_col = values.groupBy("cid").agg(
-        F.array_sort(F.collect_list(F.struct(order[F.col("p")].alias("i"), F.col("v").alias("v")))).alias("vs"))
-    row = per_col.agg(*[
-        F.max(F.when(F.col("cid") == i, F.transform(F.col("vs"), lambda e: e.getField("v")))).alias(c)
-        for i, c in enumerate(columns)])
-    return row
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs, method: str | None = None) -> DataFrame:
+    """Like ``quantiles`` for one column in each of a few groups: rows of ``group`` and
+    ``quantiles``. Groups without any value have no row or a null array."""
+    method = resolve_method(df, method)
+    probs = [float(p) for p in probs]
+    if method == DISTRIBUTED:
+        return distributed_quantiles(df, group, value, probs)
+    return df.groupBy(group).agg(_quantile_expr(nan_free(F.col(value)), probs, method).alias("quantiles"))
+
+
+def distributed_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact interpolated quantiles of a few groups, of which no task holds one whole.
+
+    Equal values are counted before they are shuffled, and the counts are dealt over all
+    partitions by ranges of values. Sums per partition tell which of them hold the ranks
+    around p (n - 1); only those are ranked value by value. Interpolation is that of
+    ``percentile``: (hi - pos) x_lo + (pos - lo) x_hi."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # Kept, because a second computation could draw other range boundaries.
+    counted = (df.select(F.col(group).alias("g"), nan_free(F.col(value)).alias("x")).where("x IS NOT NULL")
+               .groupBy("g", "x").agg(F.count(F.lit(1)).alias("w"))
+               .repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()).checkpoint())
+
+    # One row per group and partition.
+    parts = counted.groupBy("g", "part").agg(F.sum("w").alias("n"))
+    in_order = Window.partitionBy("g").orderBy("part")
+    parts = parts.select("g", "part", "n", (F.sum("n").over(in_order) - F.col("n")).alias("before"))
+    position = (F.col("total") - 1) * F.col("p")
+    ranks = (parts.groupBy("g").agg(F.sum("n").alias("total"))
+             .select("g", "total", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "p"))
+             .select("g", "i", position.alias("pos"), F.explode(F.array(F.floor(position), F.ceil(position))).alias("rank")).distinct())
+    wanted = (parts.join(ranks, "g").where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("n")))
+              .select("g", "part", "before", "i", "pos", "rank"))
+
+    # Two rows at most for each group and probability, so these tables can be broadcast.
+    ranged = counted.join(F.broadcast(wanted.select("g", "part", "before").distinct()), ["g", "part"])
+    upto = F.col("before") + F.sum("w").over(Window.partitionBy("g", "part").orderBy("x"))
+    ranged = ranged.select("g", "part", "x", upto.alias("upto"), (upto - F.col("w")).alias("start"))
+    picked = (ranged.join(F.broadcast(wanted.drop("before")), ["g", "part"])
+              .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("upto"))))
+    low, high = F.min("x"), F.max("x")
+    value_at = F.when(low == high, low).otherwise(
+        (F.max("rank") - F.first("pos")) * low + (F.first("pos") - F.min("rank")) * high)
+    return (picked.groupBy("g", "i").agg(value_at.alias("v"))
+            .groupBy(F.col("g").alias(group)).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("found"))
+            .select(group, F.transform("found", lambda e: e["v"]).alias("quantiles")))
 
 
 def nan_free(col: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.numeric import nan_to_null, round_half_even
 from fleetspark.operators import features as FE
 from fleetspark.operators import modeling as M
+from fleetspark.operators import stats as S
 from fleetspark.operators.ranking import global_rank
 from fleetspark.plans._io import cleaned, run_concurrently
 from fleetspark.sources.catalog import table_path
@@ -82,9 +83,8 @@ def readiness_training_rows(spark: SparkSession, data_dir: str):
     rows = fleet.where(y.isNotNull()).select(
         "Vehicle_ID", *[nan_to_null(F.col(c).cast("double")).alias(c) for c in numeric],
         *categorical, y.alias(task.target))
-    meds = rows.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in numeric])
-    s = meds.select(F.struct(*numeric).alias("s")).scalar() if numeric else None
-    filled = rows.withColumns({c: F.coalesce(F.col(c), s.getField(c), F.lit(0.0)) for c in numeric})
+    medians = S.as_scalar(S.quantiles(rows, numeric, [0.5])) if numeric else None
+    filled = rows.withColumns({c: F.coalesce(F.col(c), medians.getField(c)[0], F.lit(0.0)) for c in numeric})
     filled = filled.fillna("Unknown", subset=categorical) if categorical else filled
     return filled.checkpoint(eager=True), numeric, categorical
 

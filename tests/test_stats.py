@@ -37,6 +37,43 @@ def test_session_setting_selects_method(spark, values):
     assert got == S.quantiles(values, ["b"], [0.5], S.EXACT).first()["b"]
 
 
+def test_setting_never_approximates(spark, values):
+    spark.conf.set(S.METHOD_SETTING, S.APPROX)
+    try:
+        with pytest.raises(ValueError):
+            S.quantiles(values, ["b"], [0.5])
+    finally:
+        spark.conf.unset(S.METHOD_SETTING)
+
+
+def test_groups_are_ranked_apart(spark):
+    rows = [("one", 4.0), ("two", 1.0), ("two", 2.0), ("two", 2.0), ("two", 9.0), ("none", None), ("none", float("nan"))]
+    df = spark.createDataFrame(rows, "kind string, x double")
+    for method in (S.EXACT, S.DISTRIBUTED):
+        found = {r.kind: r.quantiles for r in S.grouped_quantiles(df, "kind", "x", [0.5, 0.9], method).collect()}
+        assert found["one"] == [4.0, 4.0] and found.get("none") is None
+        assert found["two"] == pytest.approx([2.0, 6.9])
+
+
+def test_jobs_agree_under_both_exact_methods(spark, sf_small):
+    from fleetspark.operators.profiling import profile_columns
+    from fleetspark.plans.features import describe
+    from fleetspark.sources.catalog import load_dataset
+
+    battery = load_dataset(spark, sf_small, "battery")
+
+    def results():
+        return (sorted(map(str, profile_columns("battery", battery).collect())),
+                sorted(map(str, describe(battery, "battery", ["State_of_Health"]).collect())))
+
+    exact = results()
+    spark.conf.set(S.METHOD_SETTING, S.DISTRIBUTED)
+    try:
+        assert results() == exact
+    finally:
+        spark.conf.unset(S.METHOD_SETTING)
+
+
 def test_approx_within_rank_error(spark, values):
     got = S.quantiles(values, ["a"], [0.5], S.APPROX).first()["a"][0]
     clean = values.where(~F.isnan("a") & F.col("a").isNotNull())
