@@ -24,7 +24,7 @@ from fleetspark.operators import modeling as M
 from fleetspark.operators import stats as S
 from fleetspark.operators.ranking import global_rank
 from fleetspark.plans._io import cleaned, run_concurrently
-from fleetspark.sources.catalog import table_path
+from fleetspark.sources.catalog import find_table
 from fleetspark.sources.storage import (append_path, ensure_checkpoint_dir, files_id, finish_run, latest_version, new_run_id, output_exists,
                                         output_path, path_exists, read_output, resumable_run, write_table)
 
@@ -156,7 +156,7 @@ def split_rows(spark: SparkSession, data_dir: str, task: M.ModelTask):
 
 def source_id(spark: SparkSession, data_dir: str, *tasks: M.ModelTask) -> str:
     """Names the files and settings that models of these tasks are trained with."""
-    paths = sorted({table_path(data_dir, task.dataset) for task in tasks})
+    paths = sorted({find_table(spark, data_dir, task.dataset)[0] for task in tasks})
     return files_id(spark, paths, repr(tasks))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetspark.functions.numeric import to_double
+from fleetspark.sources.storage import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -172,49 +173,77 @@ CATALOG_KEYS: tuple[str, ...] = tuple(CONTRACTS)
 # Request and reading tables that scoring jobs take as input (no cleaning contract).
 INPUT_KEYS: tuple[str, ...] = ("battery_readings", "vehicle_requests", "asset_lookups", "carbon_requests")
 
+#: Formats that tables are looked for in, in this order.
+FORMATS = ("parquet", "csv")
+#: What CSV files write for a missing value (those that pandas reads as missing).
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 
 def table_path(data_dir: str, key: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{key}.{fmt}")
 
 
+def find_table(spark: SparkSession, data_dir: str, key: str, fmt: str | None = None) -> tuple[str, str]:
+    """Path and format of a table: Parquet, else CSV, unless one is asked for. The
+    path may be on any file system that Spark reads."""
+    for candidate in (fmt,) if fmt else FORMATS:
+        path = table_path(data_dir, key, candidate)
+        if path_exists(spark, path):
+            return path, candidate
+    raise FileNotFoundError(table_path(data_dir, key, fmt or FORMATS[0]))
+
+
 def _apply_declared_types(df: DataFrame, contract: TableContract | None) -> DataFrame:
     """Give text columns their declared numeric type when every value converts;
-    otherwise the text is kept for cleaning to coerce. One aggregate pass."""
-    if contract is None:
-        return df
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    text_numeric = [c for c in contract.numeric + contract.long_columns
-                    if isinstance(dtypes.get(c), StringType)]
-    if not text_numeric:
-        return df
-    checks = df.agg(*[
-        F.count_if(F.col(c).isNotNull() & to_double(F.col(c), StringType()).isNull()).alias(c)
-        for c in dict.fromkeys(text_numeric)
-    ]).first().asDict()
+    otherwise the text is kept for cleaning to coerce. The search for a value that
+    doesn't convert ends at the first one."""
     casts = {}
-    for c in dict.fromkeys(text_numeric):
-        if checks[c] == 0:
-            target = "bigint" if c in contract.long_columns else "double"
-            casts[c] = to_double(F.col(c), StringType()).cast(target)
+    for c in dict.fromkeys(contract.numeric + contract.long_columns) if contract else ():
+        if c in df.columns and isinstance(df.schema[c].dataType, StringType):
+            value = to_double(F.col(c), StringType())
+            if df.where(F.col(c).isNotNull() & value.isNull()).isEmpty():
+                casts[c] = value.cast("bigint" if c in contract.long_columns else "double")
     return df.withColumns(casts) if casts else df
 
 
-def load_dataset(spark: SparkSession, data_dir: str, key: str, fmt: str = "parquet") -> DataFrame:
-    """Read one catalog table by key. Parquet keeps its stored types; CSV is
-    read as text with a header and declared numeric columns are typed when
-    all their values convert. Unknown key: KeyError; no file: FileNotFoundError."""
+def _infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole numbers become bigint and other numbers double, in columns of text that
+    hold nothing else. One aggregate pass."""
+    if not columns:
+        return df
+    texts = {c: F.col(c).isNotNull() for c in columns}
+    found = df.agg(*[F.struct(
+        F.count(c).alias("values"),
+        F.count_if(present & to_double(F.col(c), StringType()).isNull()).alias("words"),
+        F.count_if(present & F.col(c).try_cast("bigint").isNull() | F.col(c).contains(".")).alias("fractions"),
+    ).alias(c) for c, present in texts.items()]).first()
+    numeric = [c for c in columns if found[c]["values"] and not found[c]["words"]]
+    return df.withColumns({c: F.col(c).cast("double" if found[c]["fractions"] else "bigint") for c in numeric})
+
+
+def _read_csv(spark: SparkSession, path: str, contract: TableContract | None) -> DataFrame:
+    df = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    df = df.select(*[F.when(~F.col(f"`{c}`").isin(*NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns])
+    declared = contract.numeric + contract.long_columns + contract.timestamps if contract else ()
+    return _infer_types(df, [c for c in df.columns if c not in declared])
+
+
+def load_dataset(spark: SparkSession, data_dir: str, key: str, fmt: str | None = None) -> DataFrame:
+    """Read one catalog table by key, from Parquet or else from CSV with a header.
+    Text columns that are declared numeric are typed when all their values convert.
+    In CSV files the usual tokens for missing values are null, and the types of
+    other columns follow from their values. Unknown key: KeyError; no file:
+    FileNotFoundError."""
     if key not in CONTRACTS and key not in INPUT_KEYS:
         raise KeyError(f"unknown catalog key {key!r}; known: {', '.join(CATALOG_KEYS + INPUT_KEYS)}")
-    path = table_path(data_dir, key, fmt)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(path)
-    if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', multiLine=True)
-        return _apply_declared_types(df, CONTRACTS.get(key))
-    return spark.read.format(fmt).load(path)
+    path, fmt = find_table(spark, data_dir, key, fmt)
+    contract = CONTRACTS.get(key)
+    df = _read_csv(spark, path, contract) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return _apply_declared_types(df, contract)
 
 
-def load_catalog(spark: SparkSession, data_dir: str, keys=CATALOG_KEYS, fmt: str = "parquet",
+def load_catalog(spark: SparkSession, data_dir: str, keys=CATALOG_KEYS, fmt: str | None = None,
                  register: bool = True):
     """Read every catalog table; tables that fail are left out and reported.
     Returns (tables by key, {key: error text}). Each loaded table is registered

@@ -18,6 +18,33 @@ def test_csv_round_trip(spark, sf_small, tmp_path):
     assert back.count() == src.count()
 
 
+def test_jobs_give_the_same_from_csv(spark, sf_small, tmp_path):
+    from fleetspark.plans.carbon import carbon_metrics
+    from fleetspark.plans.cleaning import clean_charging_sessions, clean_fleet_readiness
+    from fleetspark.plans.fleet import top_ev_candidates
+
+    for key in ("charging_sessions", "fleet_readiness", "carbon"):
+        (load_dataset(spark, sf_small, key).write.option("header", True).option("escape", '"').option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / f"{key}.csv")))
+    for job in (clean_charging_sessions, clean_fleet_readiness, carbon_metrics, top_ev_candidates):
+        parquet, csv = job(spark, sf_small), job(spark, str(tmp_path))
+        assert csv.dtypes == parquet.dtypes, job.__name__
+        assert sorted(map(str, csv.collect())) == sorted(map(str, parquet.collect())), job.__name__
+
+
+def test_missing_values_and_types_of_csv(spark, tmp_path):
+    (tmp_path / "weather.csv").write_text("City,Date,Temperature_C,Humidity_Pct,Station,Gauge\nOslo,2024-01-01,NA,40,7,1.5\nN/A,2024-01-02,-3.5,dry,8,null\n")
+    df = load_dataset(spark, str(tmp_path), "weather")
+    assert dict(df.dtypes) == {"City": "string", "Date": "string", "Temperature_C": "double", "Humidity_Pct": "string", "Station": "bigint", "Gauge": "double"}
+    assert [tuple(r) for r in df.orderBy("Date").collect()] == [("Oslo", "2024-01-01", None, "40", 7, 1.5), (None, "2024-01-02", -3.5, "dry", 8, None)]
+
+
+def test_declared_types_of_parquet_text(spark, tmp_path):
+    rows = [("Oslo", "1.5", "40"), ("Rome", None, "dry")]
+    spark.createDataFrame(rows, "City string, Temperature_C string, Humidity_Pct string").write.parquet(str(tmp_path / "weather.parquet"))
+    assert dict(load_dataset(spark, str(tmp_path), "weather").dtypes) == {"City": "string", "Temperature_C": "double", "Humidity_Pct": "string"}
+
+
 def test_missing_and_unknown_tables(spark, sf_small, tmp_path):
     with pytest.raises(KeyError):
         load_dataset(spark, sf_small, "no_such_table")
