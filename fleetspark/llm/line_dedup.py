@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.texts import row_key, unused_name
+from fleetspark.llm.texts import join_grouped, row_key, unused_name
 
 
 def _chunks(lines: Column) -> Column:
@@ -53,7 +53,7 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") ->
 
     found = docs.select(row_key().alias("key"), F.explode(_chunks(lines)).alias("chunk")).select("key", "chunk.*").checkpoint()
     repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    suspects = (found.join(repeated, "digest").groupBy("key")
+    suspects = (join_grouped(found, repeated, ["digest"]).groupBy("key")
                 .agg(F.collect_set(F.struct("start", "length", "digest")).alias("chunks")))
 
     # Byte comparison: copies are rows with equal text, not only an equal digest.
@@ -63,7 +63,7 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") ->
                       F.array_join(F.slice("lines", F.col("chunk.start") + 1, F.col("chunk.length")), "\n").alias("passage"))
               .filter(F.trim("passage") != ""))
     first = copies.groupBy("digest", "passage").agg(F.min("place").alias("first"))
-    cut = (copies.join(first, ["digest", "passage"]).filter(F.col("place") != F.col("first"))
+    cut = (join_grouped(copies, first, ["digest", "passage"]).filter(F.col("place") != F.col("first"))
            .groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias(cuts)).withColumnRenamed("key", key))
 
     is_cut = lambda i: F.exists(cuts, lambda c: (i >= c["start"]) & (i < c["start"] + c["length"]))
