@@ -32,7 +32,7 @@ GRID_STEPS = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.1, "repeat_wo
 GRID_LEVELS = 40
 #: Share of a group's documents that the MCD estimate rests on.
 CORE_SHARE = 0.75
-#: Groups with fewer documents are judged with the rest of their language.
+#: Groups with fewer documents are judged by their whole language, or by the whole corpus.
 MIN_GROUP = 200
 #: Squared Mahalanobis distance from which a document is an outlier (the chi-square
 #: quantile with four degrees of freedom at 1 - 1e-6).
@@ -140,29 +140,27 @@ def mcd(cells: np.ndarray, weights: np.ndarray, core_share: float = CORE_SHARE)
 
 def _fit_group(group: pd.DataFrame) -> pd.DataFrame:
     centre, precision = mcd(np.array(group["levels"].tolist()), group["documents"].to_numpy())
-    return pd.DataFrame({"pool_lang": [group["pool_lang"].iloc[0]], "pool_source": [group["pool_source"].iloc[0]],
-                         "centre": [centre.tolist()], "precision": [precision.ravel().tolist()]})
+    return pd.DataFrame({"scope": [group["scope"].iloc[0]], "centre": [centre.tolist()], "precision": [precision.ravel().tolist()]})
 
 
 def fit_estimates(stats: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """``lang, source, centre, precision`` for each pair in ``stats`` (columns lang,
-    source, stats). Only documents that pass the base limits count. Pairs with
-    fewer than ``min_group`` of them use the estimate of all small sources of their
-    language; if those too are fewer, the pair gets none and nothing in it is an outlier."""
+    source, stats) with documents that pass the base limits; only those count. A pair
+    with fewer than ``min_group`` of them uses the estimate of all documents of its
+    language, and that of the whole corpus if the language has fewer too."""
     cells = (stats.filter(~base_failed(F.col("stats"))).groupBy("lang", "source", _levels(F.col("stats")).alias("levels"))
              .agg(F.count(F.lit(1)).alias("documents")))
     cells = cells.checkpoint()  # a small table of counts, read for the group sizes and again for the fit
-    sizes = cells.groupBy("lang", "source").agg(F.sum("documents").alias("size"))
-    pools = sizes.select(
-        "lang", "source", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("pool_lang"),
-        F.when(F.col("size") >= min_group, F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))).otherwise("").alias("pool_source"))
-    same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    pooled = (cells.join(pools, same(cells, pools)).groupBy("pool_lang", "pool_source", "levels")
-              .agg(F.sum("documents").alias("documents")))
-    large = pooled.groupBy("pool_lang", "pool_source").agg(F.sum("documents").alias("n")).filter(F.col("n") >= min_group).drop("n")
-    fits = pooled.join(large, ["pool_lang", "pool_source"]).groupBy("pool_lang", "pool_source").applyInPandas(
-        _fit_group, "pool_lang string, pool_source string, centre array<double>, precision array<double>")
-    return pools.join(fits, ["pool_lang", "pool_source"]).select("lang", "source", "centre", "precision")
+    none = F.lit(None).cast("string")
+    scope = lambda rank, lang, source: F.struct(F.lit(rank).alias("rank"), lang.alias("lang"), source.alias("source"))
+    scopes = F.explode(F.array(scope(0, none, none), scope(1, F.col("lang"), none), scope(2, F.col("lang"), F.col("source")))).alias("scope")
+    sizes = cells.groupBy("lang", "source").agg(F.sum("documents").alias("documents")).select("lang", "source", "documents", scopes)
+    large = sizes.groupBy("scope").agg(F.sum("documents").alias("n")).filter((F.col("n") >= min_group) | (F.col("scope.rank") == 0)).drop("n")
+    narrowest = sizes.join(large, "scope").groupBy("lang", "source").agg(F.max("scope").alias("scope")).checkpoint()
+    fits = (cells.select("levels", "documents", scopes).join(narrowest.select("scope").distinct(), "scope")
+            .groupBy("scope", "levels").agg(F.sum("documents").alias("documents"))
+            .groupBy("scope").applyInPandas(_fit_group, "scope struct<rank:int,lang:string,source:string>, centre array<double>, precision array<double>"))
+    return narrowest.join(fits, "scope").select("lang", "source", "centre", "precision")
 
 
 def _distance(levels: Column, centre: Column, precision: Column) -> Column:

@@ -40,6 +40,15 @@ def test_junk_is_rejected_and_clean_text_kept(spark, make_docs):
     assert sorted(r.doc_id for r in quality_rules.keep_good(docs).collect()) == list(range(240))
 
 
+def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
+    # All texts are made up for the test.
+    rows = [(i, " ".join(words(120, i)), "en", "web") for i in range(240)] + [(240 + i, " ".join(words(120, 240 + i)), "fr", "web") for i in range(5)]
+    junk = lambda i: " ".join(w + "###" for w in words(120, i))
+    rows += [(1000 + i, junk(i), "en", "spam") for i in range(60)] + [(2000, junk(2000), "fr", "spam"), (2001, junk(2001), None, None)]
+    result = quality_rules.assess(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in result if r.kept} == set(range(245))
+
+
 def test_quality_rules_on_odd_rows(odd_docs):
     rows = quality_rules.assess(odd_docs).collect()
     assert len(rows) == 9 and sum(r.kept for r in rows) == 1
