@@ -26,9 +26,12 @@ from fleetspark.operators.joins import fits_broadcast
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SYMBOLS = b"#*$%&|<>"
-#: Vector components with the grid step of each. Steps are also the least spread
-#: assumed, so a statistic that is constant in a group tolerates small changes.
-GRID_STEPS = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.1, "repeat_words": 0.1}
+#: Vector components with the grid step of each.
+GRID_STEPS = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.025, "repeat_words": 0.025}
+#: Spread added to each component, so that a statistic that is constant in a group
+#: tolerates small changes. Six times as much is an outlier on its own, which for
+#: repeated words is well below the base limit.
+LEAST_SPREAD = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.05, "repeat_words": 0.05}
 GRID_LEVELS = 40
 #: Share of a group's documents that the MCD estimate rests on.
 CORE_SHARE = 0.75
@@ -104,10 +107,10 @@ def mcd(cells: np.ndarray, weights: np.ndarray, core_share: float = CORE_SHARE)
     """Centre and inverse covariance of the weighted core of ``cells`` with the
     smallest covariance determinant, by concentration steps from several starts.
 
-    One grid step of spread is added to every component, which also keeps the
-    covariance invertible when components are constant."""
+    ``LEAST_SPREAD`` is added to every component, which also keeps the covariance
+    invertible when components are constant."""
     need = core_share * weights.sum()
-    scale = np.eye(cells.shape[1])
+    scale = np.diag([(LEAST_SPREAD[name] / step) ** 2 for name, step in GRID_STEPS.items()])
 
     def estimate(index: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centre = np.average(cells[index], axis=0, weights=weight)
@@ -120,7 +123,7 @@ def mcd(cells: np.ndarray, weights: np.ndarray, core_share: float = CORE_SHARE)
     heaviest = cells[np.argmax(weights)]
     best = None
     for centre in (median, heaviest, np.average(cells, axis=0, weights=weights)):
-        precision, last = scale, np.inf
+        precision, last = np.linalg.inv(scale), np.inf
         for _ in range(50):
             off = cells - centre
             nearest = np.argsort(np.einsum("ij,jk,ik->i", off, precision, off), kind="stable")

@@ -49,6 +49,22 @@ def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
     assert {r.doc_id for r in result if r.kept} == set(range(245))
 
 
+def test_each_statistic_rejects_alone(spark, make_docs):
+    # All texts are made up for the test.
+    lines = lambda w: "\n".join(" ".join(w[i : i + 2]) for i in range(0, len(w), 2))
+    clean = [lines(words(120, i)) for i in range(240)]
+    base = words(120, 500)
+    phrase = base[:3]
+    long_words = lines([w * 3 for w in base])
+    symbols = lines([w + "#" for w in base])
+    repeated_lines = lines(base[:60]) + "".join(f"\nyes\n{w}" for w in base[60:90])
+    repeated_words = lines(base[:66] + [w for i in range(18) for w in phrase])
+    odd = [long_words, symbols, repeated_lines, repeated_words]
+    result = {r.doc_id: r for r in quality_rules.assess(make_docs(*clean, *odd)).collect()}
+    assert all(result[i].kept for i in range(240))
+    assert [(result[i].base_failed, result[i].kept) for i in range(240, 244)] == [(False, False)] * 4
+
+
 def test_quality_rules_on_odd_rows(odd_docs):
     rows = quality_rules.assess(odd_docs).collect()
     assert len(rows) == 9 and sum(r.kept for r in rows) == 1
