@@ -1,12 +1,12 @@
-"""Line deduplication by content-defined chunks.
+"""Line deduplication by chunks of two neighbouring lines.
 
-A text's lines are hashed, and a rolling hash over two neighbouring line hashes decides
-where a chunk ends: where it is even after an odd one, so that chunks have two lines or
-more, and four on average. Boundaries thus depend on the lines around them only: inserting
-or deleting lines elsewhere does not shift them, and a passage copied into another
-document falls into the same chunks there. Chunks of two or more lines that occur
-more than once in the corpus are compared byte for byte; the first copy stays and the
-others are removed.
+A passage copied into another text has other lines around it there, so what marks a chunk
+must lie within the chunk. Rules that end chunks by a hash of the lines find a short
+passage only by chance; all such rules together cut out every two neighbouring lines.
+These are the chunks, and they overlap: a shared passage of two lines or more is covered
+from its first line to its last, wherever it stands. Blank lines don't count. Of chunks
+with equal SHA-256 digests the first copy stays and the others are removed. No two texts
+with one such digest are known, so this equals a comparison of bytes without moving texts.
 
 Everything is DataFrame expressions. Chunk digests are counted with partial sums, so
 a passage that a third of all documents share is one row per task before the shuffle.
@@ -20,22 +20,14 @@ from pyspark.sql import functions as F
 from fleetspark.llm.texts import join_grouped, row_key, unused_name
 
 
-def _chunks(lines: Column) -> Column:
-    """Array of (start, length, digest) of a text's chunks with two or more lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    last = F.size(lines) - 1
-    is_even = lambda h, i: F.pmod(F.xxhash64(F.get(h, i - 1), F.get(h, i)), F.lit(2)) == 0
-    # The arrays are wrapped as one-element arrays so that each is computed once for a text, not once for each line.
-    return F.flatten(F.transform(F.array(hashes), lambda h: F.flatten(F.transform(
-        F.array(F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (is_even(h, i) & ~is_even(h, i - 1)))),
-        lambda ends: F.filter(
-            F.transform(ends, lambda end, k: _chunk(h, F.when(k > 0, F.get(ends, k - 1) + 1).otherwise(0), end)),
-            lambda chunk: chunk["length"] > 1)))))
-
-
-def _chunk(hashes: Column, start: Column, end: Column) -> Column:
-    length = end - start + 1
-    return F.struct(start.alias("start"), length.alias("length"), F.xxhash64(F.slice(hashes, start + 1, length)).alias("digest"))
+def _chunks(text: Column) -> Column:
+    """Array of (start, end, digest) of every two neighbouring lines, without blank lines."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    filled = F.filter(numbered, lambda n: F.trim(n["line"], F.lit(" \t\r")) != "")
+    pair = lambda a, b: F.struct(a["at"].alias("start"), b["at"].alias("end"), F.unhex(F.sha2(F.concat_ws("\n", a["line"], b["line"]), 256)).alias("digest"))
+    # Wrapped as a one-element array so that the lines are split once for a text.
+    return F.flatten(F.transform(F.array(filled), lambda own: F.zip_with(
+        F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), F.slice(own, 2, F.size(own)), pair)))
 
 
 def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") -> DataFrame:
@@ -43,7 +35,7 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") ->
 
     The first copy stays: the one in the document with the smallest doc_id (null ids
     last), and there the earliest. Texts without repeated chunks, null and empty
-    texts come back unchanged with 0. Chunks of blank lines stay. Rows that repeat id
+    texts come back unchanged with 0. Rows that repeat id
     and text lose the same lines. Other columns are carried along; an existing column
     ``removed`` is replaced."""
     docs = docs.drop(removed)
@@ -51,24 +43,18 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "n_removed_lines") ->
     keyed = docs.withColumn(key, row_key())
     lines = F.split("text", "\n")
 
-    found = docs.select(row_key().alias("key"), F.explode(_chunks(lines)).alias("chunk")).select("key", "chunk.*").checkpoint()
-    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    suspects = (join_grouped(found, repeated, ["digest"]).groupBy("key")
-                .agg(F.collect_set(F.struct("start", "length", "digest")).alias("chunks")))
-
-    # Byte comparison: copies are rows with equal text, not only an equal digest.
-    copies = (keyed.select(F.col(key).alias("key"), "doc_id", "text").join(suspects, "key")
-              .select("key", F.col("doc_id").isNull().alias("no_id"), "doc_id", lines.alias("lines"), F.explode("chunks").alias("chunk"))
-              .select("key", F.struct("no_id", "doc_id", "key", "chunk.start").alias("place"), "chunk.start", "chunk.length", "chunk.digest",
-                      F.array_join(F.slice("lines", F.col("chunk.start") + 1, F.col("chunk.length")), "\n").alias("passage"))
-              .filter(F.trim("passage") != ""))
-    first = copies.groupBy("digest", "passage").agg(F.min("place").alias("first"))
-    cut = (join_grouped(copies, first, ["digest", "passage"]).filter(F.col("place") != F.col("first"))
-           .groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias(cuts)).withColumnRenamed("key", key))
-
-    is_cut = lambda i: F.exists(cuts, lambda c: (i >= c["start"]) & (i < c["start"] + c["length"]))
-    kept = F.array_join(F.filter(lines, lambda _, i: ~is_cut(i)), "\n")
-    count = F.coalesce(F.aggregate(cuts, F.lit(0), lambda total, c: total + c["length"]), F.lit(0)).cast("bigint")
+    found = (docs.filter("text is not null").select(row_key().alias("key"), "doc_id", F.explode(_chunks(F.col("text"))).alias("chunk"))
+             .select("key", "doc_id", "chunk.*").checkpoint())
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start", "end")
+    first = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+    # In a run of equal lines a chunk overlaps its own copy, which then stays too.
+    is_other = (F.col("key") != F.col("first.key")) | (F.col("start") > F.col("first.end"))
+    cut = (join_grouped(found.drop("doc_id"), first, ["digest"]).filter(is_other)
+           .groupBy("key").agg(F.collect_set(F.sequence("start", "end")).alias("ranges")))
+    cut = cut.select(F.col("key").alias(key), F.array_distinct(F.flatten("ranges")).alias(cuts))
+
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(cuts, i)), "\n")
+    is_whole = F.col(cuts).isNull()
     return (keyed.join(cut, key, "left")
-            .withColumns({"text": F.when(F.col(cuts).isNull(), F.col("text")).otherwise(kept), removed: count})
+            .withColumns({"text": F.when(is_whole, F.col("text")).otherwise(kept), removed: F.when(is_whole, 0).otherwise(F.size(cuts)).cast("bigint")})
             .select(*docs.columns, removed))

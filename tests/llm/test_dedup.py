@@ -107,3 +107,20 @@ def test_a_chunk_repeated_in_one_document_is_cut_there(make_docs):
     block = "\n".join(f"line {i}" for i in range(40))
     row = line_dedup.remove_repeated_chunks(make_docs(block + "\nbetween\n" + block)).first()
     assert row.text.startswith(block + "\nbetween") and row.n_removed_lines >= 30
+
+
+def test_short_shared_passages_are_cut_whole(make_docs):
+    passages = {n: [f"passage {n} line {i}" for i in range(n)] for n in range(2, 13)}
+    text = lambda d, n: "\n".join([f"own {d} {n} {i}" for i in range(n % 3)] + passages[n] + [f"end {d} {n}"])
+    docs = make_docs(*((100 * d + n, text(d, n)) for d in range(3) for n in passages))
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    for n in passages:
+        assert rows[n].text == text(0, n)
+        for d in (1, 2):
+            assert rows[100 * d + n].n_removed_lines == n
+            assert rows[100 * d + n].text.split("\n") == [f"own {d} {n} {i}" for i in range(n % 3)] + [f"end {d} {n}"]
+
+
+def test_equal_lines_in_a_row(make_docs):
+    rows = line_dedup.remove_repeated_chunks(make_docs("yes\nyes\nyes\nno", "a\nyes\nyes\nyes\nb", "single", "single", "c\n\nsingle", "d\n\nsingle", "a \n\n\nyes\n\nyes\n")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["yes\nyes\nyes\nno", "a\nb", "single", "single", "c\n\nsingle", "d\n\nsingle", "a \n\n\n"]
