@@ -15,6 +15,7 @@ of pieces bounded by the capacity; those are packed together, largest first.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetspark.llm.texts import unused_name
 from fleetspark.operators.ranking import dense_step
@@ -56,18 +58,34 @@ def _encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(ranks_path: str) -> tuple[Tokenizer, list[str]]:
+    """The whole tokenizer, and its added tokens, which the ranks lack."""
+    tokenizer = Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+    return tokenizer, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """The ids that the tokenizer gives. Ranks give the same ones several times as fast
+    for texts without added tokens, such as a literal end-of-text mark."""
+    tokenizer, added = _tokenizer(ranks_path)
+    if any(token in text for token in added):
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    return _encoding(ranks_path).encode_ordinary(text)
+
+
 def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, start (the document's tokens before it), length,
     ids (binary, little-endian unsigned 32-bit), doc_tokens. Every document ends with
     the id ``END_OF_TEXT``, which is all that a null or empty text has.
 
     ``ranks_path`` is a byte-level vocabulary as ranks (a .tiktoken file) that every
-    worker can read."""
+    worker can read, with the tokenizer (a .json file of the same name) beside it."""
 
     def cut(texts: pa.Array) -> pa.Array:
-        encoding, rows = _encoding(ranks_path), []
+        rows = []
         for text in texts:
-            ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4").tobytes()
+            ids = np.array([*token_ids(text.as_py() or "", ranks_path), END_OF_TEXT], "<u4").tobytes()
             pieces, start = [], 0
             for length in piece_lengths(len(ids) // 4, capacity):
                 pieces.append({"start": start, "length": length, "ids": ids[4 * start : 4 * (start + length)]})

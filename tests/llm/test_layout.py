@@ -28,11 +28,14 @@ def test_a_text_that_fills_a_range_is_subdivided(spark):
     assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
 
 
-def test_pieces_rebuild_every_document(corpus, ranks_path):
+def test_pieces_rebuild_every_document(corpus, make_docs, ranks_path):
     from tokenizers import Tokenizer
 
+    # Texts with a literal end-of-text mark, made up for the test.
+    marked = make_docs((-1, "One text.<|endoftext|>Another  <|endoftext|> text."), (-2, "<|endoftext|>"), (-3, "<|endoftext| >"))
+    corpus = corpus.select("doc_id", "text").union(marked.select("doc_id", "text"))
+
     other = Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
     texts = {r.doc_id: r.text or "" for r in corpus.collect()}
     ids = {i: b"" for i in texts}
     for piece in packing.cut_documents(corpus, ranks_path).orderBy("doc_id", "start").collect():
