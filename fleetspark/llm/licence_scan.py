@@ -23,6 +23,8 @@ SPELLINGS = {"licenc": "licens", "merchantib": "merchantab", "(c)": "copyright",
 #: Characters that don't count, white space within lines included.
 IGNORED = " \t\r\u00a0.,;:!?\"'`()[]{}<>*#/\\|_=-–—‘’“”"
 
+#: Ends the terms of some licences; instructions for use follow.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: Known digests (about 60 bytes each) that are sent to the documents; more are joined by a shuffle.
 MAX_BROADCAST = 100_000
 
@@ -41,11 +43,15 @@ def whole_digest(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of the licence texts and notices that come with the library."""
+    """``licence, text`` of the licence texts and notices that come with the library,
+    and of the SPDX line of every identifier. Texts with instructions after their terms
+    are listed without these too. A file name is the licence, and after a space its variant."""
     folder = files("fleetspark.llm") / "licences"
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt").split(" ")[0], f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    terms = [(licence, text[: text.index(END_OF_TERMS)] + END_OF_TERMS) for licence, text in texts if END_OF_TERMS in text]
     notices = [tuple(line.split("\t")) for line in (folder / "notices.tsv").read_text("utf-8").splitlines()]
-    return spark.createDataFrame(sorted(texts + notices), "licence string, text string")
+    tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in (folder / "spdx_identifiers.list").read_text("utf-8").split()]
+    return spark.createDataFrame(sorted(texts + terms + notices + tags), "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -117,6 +117,15 @@ def test_licences_in_any_spelling(spark, make_docs, odd_docs):
     assert licence_scan.find_licences(odd_docs, known).count() == licence_scan.find_licences(docs.limit(0), known).count() == 0
 
 
+def test_common_licences_are_known(spark, make_docs):
+    known = licence_scan.known_licences(spark)
+    full = {r.licence: r.text for r in known.collect() if len(r.text) > 1000}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0"]
+    docs = make_docs(*(full[name].upper() for name in names), "int a;\n// SPDX-License-Identifier: GPL-2.0-only\nint b;")
+    found = {(r.doc_id, r.licence, r.is_whole_document) for r in licence_scan.find_licences(docs, known).collect()}
+    assert found == {(i, name, True) for i, name in enumerate(names)} | {(len(names), "GPL-2.0-only", False)}
+
+
 def test_forest_tells_secrets_from_harmless_strings(spark, make_docs, odd_docs):
     # All strings here are made up for the test.
     rng = random.Random(3)
