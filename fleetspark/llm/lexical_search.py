@@ -30,16 +30,17 @@ from fleetspark.operators.joins import fits_broadcast
 #: Most documents, and about the most different terms of them all, that a task holds for its next blocks.
 BLOCK_DOCUMENTS, BLOCK_TERMS = 2_048, 1_000_000
 #: Signature bits per entry: this to twice as many, as widths are powers of two.
-BITS_PER_ENTRY = 8
+BITS_PER_ENTRY = 16
 #: Occurrences in a document from which a term has one more entry.
 LEVELS = np.array([*range(1, 9), *(2**k * step for k in range(1, 20) for step in (5, 6, 7, 8))])
-#: Terms, counted for every item, that are searched for at once.
-TERMS_AT_ONCE = 8_192
+#: Items, and terms of them all, that are searched for at once.
+ITEMS_AT_ONCE, TERMS_AT_ONCE = 512, 8_192
 #: Documents to score exactly (about 20 bytes each) that are sent to the texts; more are joined by a shuffle.
 MAX_BROADCAST = 500_000
 _NO_ID = 2**63 - 1
 _TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-_INDEX = ("width int, doc_ids array<bigint>, n_terms array<bigint>, slices binary, terms array<binary>, frequencies array<bigint>")
+_INDEX = {"width": pa.int32(), "doc_ids": pa.list_(pa.int64()), "n_terms": pa.list_(pa.int64()), "slices": pa.binary(),
+          "terms": pa.list_(pa.int64()), "frequencies": pa.list_(pa.int64())}
 
 
 def split_terms(text: bytes | None) -> list[bytes]:
@@ -51,57 +52,57 @@ def _hashes(terms) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
 
 
-def _bits(hashes: np.ndarray, levels: np.ndarray | int, width: int) -> list[np.ndarray]:
-    """The three signature bits of each term at a level."""
-    mixed = (hashes + np.uint64(0x9E3779B97F4A7C15) * np.asarray(levels, np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(32)
-    return [(mixed >> np.uint64(21 * k)) & np.uint64(width - 1) for k in range(3)]
+def _bits(hashes: np.ndarray, levels: np.ndarray | int, width: int) -> Iterator[np.ndarray]:
+    """The six signature bits of each term at a level."""
+    mixed = hashes + np.uint64(0x9E3779B97F4A7C15) * np.asarray(levels, np.uint64)
+    for _ in range(2):
+        mixed = mixed * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        yield from ((mixed >> np.uint64(21 * k)) & np.uint64(width - 1) for k in range(3))
 
 
-def _blocks(docs: list[tuple], frequencies: Counter) -> Iterator[pa.RecordBatch]:
+def _blocks(docs: list[tuple]) -> Iterator[pa.RecordBatch]:
     """One block for each signature width among ``docs``: (id, terms, hashes, occurrences)."""
     reached = [np.searchsorted(LEVELS, doc[3], "right") for doc in docs]
-    widths = np.array([min(2**21, BITS_PER_ENTRY << int(r.sum() - 1).bit_length()) for r in reached])
-    vocabulary = list(frequencies), list(frequencies.values())
+    entries = np.array([r.sum() for r in reached])
+    widths = np.array([min(2**21, BITS_PER_ENTRY << int(n - 1).bit_length()) for n in entries])
     for width in np.unique(widths).tolist():
         own = np.flatnonzero(widths == width)
-        levels = np.concatenate([reached[i] for i in own])
-        entries = np.repeat(np.concatenate([docs[i][2] for i in own]), levels)
-        level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels)
-        column = np.repeat(np.arange(len(own)), [reached[i].sum() for i in own])
+        hashes, levels = np.concatenate([docs[i][2] for i in own]), np.concatenate([reached[i] for i in own])
+        level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels)
+        column = np.repeat(np.arange(len(own)), entries[own])
         slices = np.zeros((width, len(own)), bool)
-        for bit in _bits(entries, level, width):
+        for bit in _bits(np.repeat(hashes, levels), level, width):
             slices[bit, column] = True
-        row = [width, [docs[i][0] for i in own], [docs[i][1] for i in own], np.packbits(slices, axis=1).tobytes(), *vocabulary]
-        kinds = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)],
-                                         ["width", "doc_ids", "n_terms", "slices", "terms", "frequencies"])
-        vocabulary = [], []
+        terms, frequencies = np.unique(hashes, return_counts=True)
+        row = [width, [docs[i][0] for i in own], [docs[i][1] for i in own], np.packbits(slices, axis=1).tobytes(), terms.view(np.int64), frequencies]
+        yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _INDEX.values())], list(_INDEX))
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """Blocks of ``docs`` (doc_id, text), which can be kept as a table and searched any
     number of times. A block has its documents' ids and numbers of terms, the bitmaps, and
-    how many of the documents read with it hold each term. Documents without terms are left out."""
+    how many of the documents hold each term, which a 64-bit hash stands for. Documents
+    without terms are left out."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, frequencies = [], 0, Counter()
+        held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 counts = Counter(split_terms(text.as_py()))
                 if not counts:
                     continue
-                frequencies.update(counts.keys())
                 occurrences = np.fromiter(counts.values(), np.int64, len(counts))
                 held.append((doc_id.as_py(), int(occurrences.sum()), _hashes(counts), occurrences))
                 size += len(counts)
                 if size >= BLOCK_TERMS or len(held) == BLOCK_DOCUMENTS:
-                    yield from _blocks(held, frequencies)
-                    held, size, frequencies = [], 0, Counter()
+                    yield from _blocks(held)
+                    held, size = [], 0
         if held:
-            yield from _blocks(held, frequencies)
+            yield from _blocks(held)
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(index, _INDEX)
+    schema = "width int, doc_ids array<bigint>, n_terms array<bigint>, slices binary, terms array<bigint>, frequencies array<bigint>"
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(index, schema)
 
 
 def _saturation(occurrences, length):
@@ -118,6 +119,15 @@ class Queries:
     documents: int
     occurrences: int
 
+    def __post_init__(self):
+        self.vocabulary = {term: i for i, term in enumerate(dict.fromkeys(t for terms in self.terms for t in terms))}
+        # Sums of weights are whole numbers that the type holds exactly.
+        exact = np.float32 if max((sum(terms.values()) for terms in self.terms), default=0) < 2**24 else np.float64
+        self.weights = np.zeros((len(self.terms), len(self.vocabulary)), exact)
+        for item, terms in enumerate(self.terms):
+            for term, weight in terms.items():
+                self.weights[item, self.vocabulary[term]] = weight
+
     def length(self, n_terms):
         return 50 + 50 * n_terms * self.documents // self.occurrences
 
@@ -129,23 +139,20 @@ class Queries:
 
     def bounds(self, block: dict) -> np.ndarray:
         """Upper bounds of the scores, a row for each item and a column for each document."""
-        vocabulary = {term: i for i, term in enumerate(dict.fromkeys(t for terms in self.terms for t in terms))}
-        pairs = [(item, vocabulary[t], weight) for item, terms in enumerate(self.terms) for t, weight in terms.items()]
-        item, term, weight = np.array(pairs, np.int64).reshape(-1, 3).T
-        hashes, length = _hashes(vocabulary), self.length(np.array(block["n_terms"]))
+        hashes, length = _hashes(self.vocabulary), self.length(np.array(block["n_terms"]))
         slices = np.frombuffer(block["slices"], np.uint8).reshape(block["width"], -1)
         total = np.zeros((len(self.terms), len(length)), np.int64)
-        held, below = np.uint8(255), 0
+        held, below, used = np.uint8(255), 0, np.arange(len(hashes))
         for level in range(len(LEVELS)):
-            first, second, third = _bits(hashes, level, block["width"])
-            held = slices[first] & slices[second] & slices[third] & held
-            used = np.flatnonzero(held.any(axis=1)[term])
+            for bit in _bits(hashes[used], level, block["width"]):
+                held = slices[bit] & held
+            some = held.any(axis=1)
+            used, held = used[some], held[some]
             if not len(used):
                 break
             most = _saturation(LEVELS[level + 1] - 1, length) if level + 1 < len(LEVELS) else 1_000_000
-            present = np.unpackbits(held[term[used]], axis=1, count=len(length))
-            starts = np.flatnonzero(np.diff(item[used], prepend=-1))
-            total[item[used][starts]] += np.add.reduceat(present * weight[used, None].astype(np.int32), starts, axis=0) * (most - below)
+            present = np.unpackbits(held, axis=1, count=len(length)).astype(self.weights.dtype)
+            total += (self.weights[:, used] @ present).astype(np.int64) * (most - below)
             below = most
         return total
 
@@ -163,7 +170,7 @@ def _queries(items: DataFrame) -> Iterator[tuple[list, list[list[bytes]]]]:
         own = list(dict.fromkeys(split_terms(text)))
         if not own:
             continue
-        if ids and size + len(own) > TERMS_AT_ONCE:
+        if ids and (len(ids) == ITEMS_AT_ONCE or size + len(own) > TERMS_AT_ONCE):
             yield ids, terms
             ids, terms, size = [], [], 0
         ids.append(item_id)
@@ -229,8 +236,10 @@ def search(docs: DataFrame, index: DataFrame, items: DataFrame, k: int = 50) ->
     results = [docs.sparkSession.createDataFrame([], "item_id bigint, rank int, doc_id bigint, score bigint")]
     for ids, terms in _queries(items) if size[0] else ():
         # At most TERMS_AT_ONCE terms or those of one item.
-        asked = docs.sparkSession.createDataFrame([(t,) for t in {t for own in terms for t in own}], "term binary")
-        frequency = {bytes(r.term): r.n for r in counted.join(F.broadcast(asked), "term").groupBy("term").agg(F.sum("frequencies").alias("n")).collect()}
+        asked = list({term for own in terms for term in own})
+        hashed = docs.sparkSession.createDataFrame([(t, h) for t, h in zip(asked, _hashes(asked).view(np.int64).tolist())], "name binary, term bigint")
+        counts = counted.join(F.broadcast(hashed), "term").groupBy("name").agg(F.sum("frequencies").alias("n"))
+        frequency = {bytes(r.name): r.n for r in counts.collect()}
         weigh = lambda term: math.floor(1000 * math.log((2 * size[0] + 2) / (2 * frequency[term] + 1)))
         queries = Queries(ids, [{t: weigh(t) for t in own if t in frequency} for own in terms], *size)
         if not frequency:
