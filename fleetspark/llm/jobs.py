@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, lexical_search, licence_scan, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup
+from fleetspark.llm import decontamination, lexical_search, licence_scan, line_dedup, packing, phrases, quality_classifier, quality_rules, sharding, simhash, substring_dedup
 from fleetspark.sources.storage import ensure_checkpoint_dir
 
 
@@ -78,3 +78,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by the rarity of shared terms."""
     docs = _table(spark, data_dir, "documents")
     return lexical_search.search(docs, lexical_search.build_index(docs).checkpoint(), _table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most remarkable phrases of each language."""
+    return phrases.mine(_table(spark, data_dir, "documents"))
