@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, lexical_search, licence_scan, line_dedup, packing, phrases, quality_classifier, quality_rules, sharding, simhash, substring_dedup
-from fleetspark.sources.storage import ensure_checkpoint_dir
+from fleetspark.llm import decontamination, lexical_search, licence_scan, line_dedup, packing, phrases, quality_classifier, quality_rules, sharding, simhash, substring_dedup, warc
+from fleetspark.sources.storage import ensure_checkpoint_dir, new_run_id, output_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most remarkable phrases of each language."""
     return phrases.mine(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the pages to WARC archives and lists the records that are read back."""
+    pages = _table(spark, data_dir, "pages")
+    records = warc.read_archives(warc.write_archives(pages, output_path(spark, "archives", new_run_id())))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
