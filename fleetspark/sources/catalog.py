@@ -195,7 +195,7 @@ def find_table(spark: SparkSession, data_dir: str, key: str, fmt: str | None = N
 
 
 def _apply_declared_types(df: DataFrame, contract: TableContract | None) -> DataFrame:
-    """Give text columns their declared numeric type when every value converts;
+    """Give a CSV file's columns their declared numeric type when every value converts;
     otherwise the text is kept for cleaning to coerce. The search for a value that
     doesn't convert ends at the first one."""
     casts = {}
@@ -222,7 +222,8 @@ def _infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double" if found[c]["fractions"] else "bigint") for c in numeric})
 
 
-def _read_csv(spark: SparkSession, path: str, contract: TableContract | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, contract: TableContract | None) -> DataFrame:
+    """A CSV file with a header. Declared columns stay text, others are typed by their values."""
     df = spark.read.csv(path, header=True, escape='"', multiLine=True)
     df = df.select(*[F.when(~F.col(f"`{c}`").isin(*NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns])
     declared = contract.numeric + contract.long_columns + contract.timestamps if contract else ()
@@ -230,17 +231,16 @@ def _read_csv(spark: SparkSession, path: str, contract: TableContract | None) ->
 
 
 def load_dataset(spark: SparkSession, data_dir: str, key: str, fmt: str | None = None) -> DataFrame:
-    """Read one catalog table by key, from Parquet or else from CSV with a header.
-    Text columns that are declared numeric are typed when all their values convert.
-    In CSV files the usual tokens for missing values are null, and the types of
-    other columns follow from their values. Unknown key: KeyError; no file:
-    FileNotFoundError."""
+    """Read one catalog table by key, from Parquet with its stored types, or else from
+    CSV with a header. In CSV files the usual tokens for missing values are null, and
+    types follow from the values. Unknown key: KeyError; no file: FileNotFoundError."""
     if key not in CONTRACTS and key not in INPUT_KEYS:
         raise KeyError(f"unknown catalog key {key!r}; known: {', '.join(CATALOG_KEYS + INPUT_KEYS)}")
     path, fmt = find_table(spark, data_dir, key, fmt)
     contract = CONTRACTS.get(key)
-    df = _read_csv(spark, path, contract) if fmt == "csv" else spark.read.format(fmt).load(path)
-    return _apply_declared_types(df, contract)
+    if fmt == "csv":
+        return _apply_declared_types(read_csv(spark, path, contract), contract)
+    return spark.read.format(fmt).load(path)
 
 
 def load_catalog(spark: SparkSession, data_dir: str, keys=CATALOG_KEYS, fmt: str | None = None,

@@ -56,6 +56,42 @@ def stream_battery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(log_path).select(*SCORE_COLUMNS)
 
 
+#: Remaining cycles below which a battery is due for inspection.
+INSPECT_BELOW_RUL = 30
+
+
+def raised_alerts(readings: DataFrame) -> DataFrame:
+    """``battery_id, alert, reading_time, reading_id`` for each alert that a reading raises: its
+    health zone unless healthy, and that an inspection is due."""
+    accepted = apply_defaults(check_requests(readings, BATTERY_READING).where("accepted and battery_id is not null"), BATTERY_READING)
+    scored = SC.score_battery(accepted, keep=("reading_time",))
+    alerts = F.array_compact(F.array(F.when(F.col("health_zone") != "Healthy", F.col("health_zone")),
+                                     F.when(F.col("predicted_rul_cycles") < INSPECT_BELOW_RUL, F.lit("Inspection Due"))))
+    return scored.select("battery_id", F.explode(alerts).alias("alert"), "reading_time", "reading_id")
+
+
+def alert_table(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts as of now. The stream appends an alert again whenever a reading changes
+    it; the row with the most readings is its present state."""
+    newest = spark.read.parquet(path).groupBy("battery_id", "alert").agg(F.max_by(F.struct("first", "readings"), "readings").alias("now"))
+    return newest.select("battery_id", "alert", F.col("now.first.reading_time").alias("first_reading_time"),
+                         F.col("now.first.reading_id").alias("first_reading_id"), "now.readings")
+
+
+def stream_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each battery first raised each alert, and how many readings did.
+
+    The state is one small row for every battery and alert and is never dropped, so a
+    reading counts however late it comes. A batch that is repeated after a restart
+    appends the same rows again, which changes nothing."""
+    out, checkpoint = stream_location(spark, "battery_alerts", data_dir)
+    first = F.min(F.struct("reading_time", "reading_id")).alias("first")
+    alerts = raised_alerts(stream_table(spark, data_dir, "battery_readings")).groupBy("battery_id", "alert").agg(first, F.count(F.lit(1)).alias("readings"))
+    _run(alerts.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.write.mode("append").parquet(out))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return alert_table(spark, out)
+
+
 PROXIMITY_COLUMNS = ("Route_ID", "Vehicle_ID", "Start_Location", "Centroid_Lat", "Centroid_Lon", "CPI_Method",
                      "Nearest_Station_Distance_km", "Charging_Proximity_Index", "CPI_Coverage_Category")
 

@@ -11,7 +11,7 @@ from fleetspark.sources.catalog import table_path
 from fleetspark.sources.storage import ensure_checkpoint_dir, is_file, output_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, key: str, files_per_batch: int = 1_000) -> DataFrame:
     """The table ``<data_dir>/<key>.parquet`` as a file stream. The path is a
     one-file glob, so a folder of many part files streams the same way."""
     path = table_path(data_dir, key)

@@ -106,7 +106,9 @@ def test_metrics_histogram_and_worst(spark):
     m = {r.target: r for r in EV.regression_metrics(pairs).collect()}
     assert m["t"].mae == 4.5 and m["u"].r2 is None and m["u"].mae == 0.0
     h = EV.residual_histogram(pairs, {"t": 3}).orderBy("target", "bin").collect()
-    assert [(r.target, r.bin, r.n) for r in h] == [("t", 1, 3), ("t", 2, 3), ("t", 3, 4), ("u", 1, 2)]
-    assert h[2].hi == 9.0 and h[3].lo == h[3].hi == 0.0
+    assert [(r.target, r.bin, r.n) for r in h[:3]] == [("t", 1, 3), ("t", 2, 3), ("t", 3, 4)] and h[2].hi == 9.0
+    # Residuals that are all equal lie in the bin that begins with them.
+    assert [r.n for r in h[3:]] == [0] * 20 + [2] + [0] * 19
+    assert (h[3].lo, h[23].lo, h[-1].hi) == (-0.5, 0.0, 0.5)
     w = EV.worst_predictions(pairs, ["t", "u"], k=2).orderBy("target", "rank").collect()
     assert [(r.target, r.rank, r.row_id) for r in w] == [("t", 1, 9), ("t", 2, 8), ("u", 1, 1), ("u", 2, 2)]

@@ -39,10 +39,26 @@ def test_missing_values_and_types_of_csv(spark, tmp_path):
     assert [tuple(r) for r in df.orderBy("Date").collect()] == [("Oslo", "2024-01-01", None, "40", 7, 1.5), (None, "2024-01-02", -3.5, "dry", 8, None)]
 
 
-def test_declared_types_of_parquet_text(spark, tmp_path):
+def test_parquet_keeps_its_stored_types(spark, tmp_path):
     rows = [("Oslo", "1.5", "40"), ("Rome", None, "dry")]
     spark.createDataFrame(rows, "City string, Temperature_C string, Humidity_Pct string").write.parquet(str(tmp_path / "weather.parquet"))
-    assert dict(load_dataset(spark, str(tmp_path), "weather").dtypes) == {"City": "string", "Temperature_C": "double", "Humidity_Pct": "string"}
+    assert set(dict(load_dataset(spark, str(tmp_path), "weather").dtypes).values()) == {"string"}
+
+
+def test_import_types_every_column_and_counts_what_is_unreadable(spark, tmp_path):
+    from fleetspark.plans.imports import import_catalog
+    from fleetspark.sources.storage import read_output
+
+    (tmp_path / "charging_stations.csv").write_text(
+        'Station_ID,City,Power_kW,Total_Chargers,Access_Notes\n'
+        'ST-1," Oslo ",150kW,4,"two\nlines, and ""quotes"""\nST-1," Oslo ",150kW,4,"two\nlines, and ""quotes"""\n'
+        'ST-2,n/a," 7.5 ",,\nST-3,"","1,200",2,x\n')
+    (tmp_path / "weather.csv").mkdir()  # no data in it: must not stop the others
+    found = {r.column_name: (r.rows, r.null_count, r.unreadable, r.distinct_count) for r in import_catalog(spark, str(tmp_path)).collect()}
+    assert found == {"Station_ID": (4, 0, 0, 3), "City": (4, 2, 0, 1), "Power_kW": (4, 3, 3, 1), "Total_Chargers": (4, 1, 0, 2), "Access_Notes": (4, 1, 0, 2)}
+    typed = read_output(spark, "imported", "charging_stations")
+    assert dict(typed.dtypes) == {"Station_ID": "string", "City": "string", "Power_kW": "double", "Total_Chargers": "bigint", "Access_Notes": "string"}
+    assert sorted(r.Access_Notes or "" for r in typed.collect()) == ["", 'two\nlines, and "quotes"', 'two\nlines, and "quotes"', "x"]
 
 
 def test_missing_and_unknown_tables(spark, sf_small, tmp_path):
