@@ -109,18 +109,34 @@ def test_a_chunk_repeated_in_one_document_is_cut_there(make_docs):
     assert row.text.startswith(block + "\nbetween") and row.n_removed_lines >= 30
 
 
-def test_short_shared_passages_are_cut_whole(make_docs):
-    passages = {n: [f"passage {n} line {i}" for i in range(n)] for n in range(2, 13)}
-    text = lambda d, n: "\n".join([f"own {d} {n} {i}" for i in range(n % 3)] + passages[n] + [f"end {d} {n}"])
-    docs = make_docs(*((100 * d + n, text(d, n)) for d in range(3) for n in passages))
+def test_short_passages_are_found_whole(spark, make_docs):
+    passages = {(n, k): [f"passage {n} {k} line {i}" for i in range(n)] for n in range(4, 13) for k in range(12)}
+    own = lambda d, i: [f"own line {j} of {d} {i}" for j in range(5)]
+    docs = make_docs(*((1000 * d + i, "\n".join([*own(d, i), *lines, *own(-d, i)])) for d in (1, 2) for i, lines in enumerate(passages.values())))
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
-    for n in passages:
-        assert rows[n].text == text(0, n)
-        for d in (1, 2):
-            assert rows[100 * d + n].n_removed_lines == n
-            assert rows[100 * d + n].text.split("\n") == [f"own {d} {n} {i}" for i in range(n % 3)] + [f"end {d} {n}"]
+    found = 0
+    for i, lines in enumerate(passages.values()):
+        assert rows[1000 + i].n_removed_lines == 0
+        left = rows[2000 + i].text.split("\n")
+        assert [line for line in left if line.startswith("own")] == own(2, i) + own(-2, i)
+        found += len(lines) - (len(left) - 10)
+    assert found > 0.95 * sum(map(len, passages.values()))
 
 
-def test_equal_lines_in_a_row(make_docs):
-    rows = line_dedup.remove_repeated_chunks(make_docs("yes\nyes\nyes\nno", "a\nyes\nyes\nyes\nb", "single", "single", "c\n\nsingle", "d\n\nsingle", "a \n\n\nyes\n\nyes\n")).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == ["yes\nyes\nyes\nno", "a\nb", "single", "single", "c\n\nsingle", "d\n\nsingle", "a \n\n\n"]
+def test_functions_that_share_brackets_stay_whole(make_docs):
+    # Made-up functions that differ in every statement.
+    texts = [f"def f{i}() {{\n  if (a{i}) {{\n    b{i}();\n  }}\n}}\n\n  }}\n}}\n);\n}}\nreturn\nend" for i in range(6)]
+    assert [r.text for r in line_dedup.remove_repeated_chunks(make_docs(*texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_equal_lines_and_long_paragraphs(make_docs):
+    long = "a long paragraph " * 12
+    rows = line_dedup.remove_repeated_chunks(make_docs("\n".join(["yes"] * 40 + ["no"]), f"{long}\n\n{long}x", "a\nb\nc", f"own\n{long}\n \n{long}x\nown", "own\na\nb\nc")).orderBy("doc_id").collect()
+    assert [r.n_removed_lines for r in rows[1:]] == [0, 0, 2, 0] and rows[3].text == "own\n \nown"
+    assert rows[0].text.startswith("yes\n") and rows[0].text.endswith("\nno")
+
+
+def test_a_very_long_copied_text(spark, make_docs):
+    text = "\n".join(f"line {i}" for i in range(200_000))
+    first, second = line_dedup.remove_repeated_chunks(make_docs(text, text + "\nend")).orderBy("doc_id").collect()
+    assert first.n_removed_lines == 0 and second.n_removed_lines > 199_000 and second.text.endswith("end")
