@@ -28,6 +28,9 @@ from fleetspark.llm.texts import row_key, unused_name, window_hashes, word_hashe
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Letters (in bytes) of the shortest item of fewer words than a shingle. A sentence in a script without spaces is
+#: longer; a name or number would be found everywhere.
+MIN_SHORT_BYTES = 16
 #: Characters of item texts that are sent to the documents at once.
 BLOCK_CHARS = 16 << 20
 _FILTER_BITS = 20
@@ -61,12 +64,16 @@ class ItemBlock:
     filter: np.ndarray
     width: int
     share: float
+    shorter: list[ItemBlock]
 
     @classmethod
     def build(cls, items: list[tuple[int | None, str | None]], width: int, share: float) -> ItemBlock:
-        ids, shingles, members = [], [], defaultdict(list)
+        """Items with fewer words than ``width`` are one shingle each, in blocks of their own."""
+        ids, shingles, members, short = [], [], defaultdict(list), defaultdict(list)
         for item_id, text in items:
             words = plain_words(text)
+            if len(words) < width and sum(map(len, words)) >= MIN_SHORT_BYTES:
+                short[len(words)].append((item_id, text))
             own = _shingles(words, width)
             if not own:
                 continue
@@ -78,10 +85,13 @@ class ItemBlock:
             shingles.append(own)
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[np.array(list(members), np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(ids, shingles, dict(members), seen, width, share)
+        return cls(ids, shingles, dict(members), seen, width, share, [cls.build(own, n, share) for n, own in short.items()])
 
     def contained_in(self, text: str | None) -> list[dict]:
         words = plain_words(text)
+        return [found for block in (self, *self.shorter) for found in block._found_among(words)]
+
+    def _found_among(self, words: list[bytes]) -> list[dict]:
         if len(words) < self.width or not self.ids:
             return []
         hashes = window_hashes(word_hashes(words), self.width)
@@ -121,7 +131,8 @@ def find_contained_items(docs: DataFrame, items: DataFrame, shingle_words: int =
     ``key`` as a first column if given.
 
     Case and punctuation don't count. Null and empty texts contain nothing, and items
-    with fewer words than a shingle are contained in nothing. Repeated documents and
+    with fewer words than a shingle must occur word for word; those under ``MIN_SHORT_BYTES``
+    are contained in nothing. Repeated documents and
     repeated items each give their rows. Other columns of either table are ignored.
     ``item_id`` must be an integer column."""
     columns = ["doc_id"] if key is None else [key.alias("key"), "doc_id"]

@@ -32,6 +32,8 @@ from fleetspark.operators.ranking import dense_step
 
 CAPACITY = 2048
 END_OF_TEXT = 1
+#: Characters of the longest text that is encoded by ranks.
+MAX_RANKED = 300_000
 #: Share of its place in a sequence that a piece may leave empty without being cut.
 SLACK = 1 / 64
 
@@ -66,10 +68,11 @@ def _tokenizer(ranks_path: str) -> tuple[Tokenizer, list[str]]:
 
 
 def token_ids(text: str, ranks_path: str) -> list[int]:
-    """The ids that the tokenizer gives. Ranks give the same ones several times as fast
-    for texts without added tokens, such as a literal end-of-text mark."""
+    """The ids that the tokenizer gives. Ranks give the same ones several times as fast for
+    texts without added tokens, such as a literal end-of-text mark, but fail where a very
+    long text is nearly all white space."""
     tokenizer, added = _tokenizer(ranks_path)
-    if any(token in text for token in added):
+    if len(text) > MAX_RANKED or any(token in text for token in added):
         return tokenizer.encode(text, add_special_tokens=False).ids
     return _encoding(ranks_path).encode_ordinary(text)
 

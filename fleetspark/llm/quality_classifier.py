@@ -50,7 +50,9 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     def reach(self, features: np.ndarray) -> np.ndarray:
-        """Probabilities of reaching grade 1, 2, ..."""
+        """Probabilities of reaching grade 1, 2, ...: none for a text without tokens."""
+        if not len(features):
+            return np.zeros(len(self.thresholds))
         values = self.rarity[features]
         score = values @ self.weights[features] / max(np.sqrt(values @ values), 1e-9)
         return _sigmoid(score - self.thresholds)
@@ -111,7 +113,7 @@ def score(docs: DataFrame, model: OrdinalModel, min_grade: int | None = None, mi
 
     The tail probability is that of reaching ``min_grade`` (by default the best one);
     documents are kept from ``min_probability`` on. Null and empty texts have no
-    tokens and get the score zero. Repeated rows are scored alike; other columns are
+    tokens: they get grade and probability zero and are not kept. Repeated rows are scored alike; other columns are
     ignored; an empty table gives an empty result."""
     grade = len(model.thresholds) if min_grade is None else min_grade
     reach = docs.select("doc_id", _assess(model).alias("reach"))

@@ -35,6 +35,8 @@ LEAST_SPREAD = {"word_length": 0.25, "symbols": 0.05, "dup_lines": 0.05, "repeat
 GRID_LEVELS = 40
 #: Share of a group's documents that the MCD estimate rests on.
 CORE_SHARE = 0.75
+#: How much wider the whole group spreads than its core, for normal data with four components.
+CORE_TO_WHOLE = 1.487
 #: Groups with fewer documents are judged by their whole language, or by the whole corpus.
 MIN_GROUP = 200
 #: Squared Mahalanobis distance from which a document is an outlier (the chi-square
@@ -115,7 +117,7 @@ def mcd(cells: np.ndarray, weights: np.ndarray, core_share: float = CORE_SHARE)
     def estimate(index: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centre = np.average(cells[index], axis=0, weights=weight)
         off = cells[index] - centre
-        return centre, (off * weight[:, None]).T @ off / weight.sum() + scale
+        return centre, CORE_TO_WHOLE * (off * weight[:, None]).T @ off / weight.sum() + scale
 
     order = np.argsort(cells, axis=0, kind="stable")
     total = np.cumsum(weights[order], axis=0)

@@ -93,6 +93,12 @@ def test_item_blocks_give_the_same_result(spark, make_docs, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_contained_items(make_docs(*texts), items).collect()} == {(i, i) for i in range(5)}
 
 
+def test_items_of_few_words_are_searched_exactly(spark, make_docs):
+    items = spark.createDataFrame([(1, "吾輩は猫である名前はまだ無い。"), (2, "Seventeen marvellous elephants"), (3, "yes")], "item_id bigint, text string")
+    docs = make_docs("序。吾輩は猫である名前はまだ無い。終", "yes, seventeen marvellous ELEPHANTS!", "seventeen elephants, yes", "marvellous")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_contained_items(docs, items).collect()} == {(0, 1), (1, 2)}
+
+
 def test_classifier_on_held_out_ratings(spark, data_root, odd_docs):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
@@ -103,7 +109,8 @@ def test_classifier_on_held_out_ratings(spark, data_root, odd_docs):
     rows = quality_classifier.score(docs, model).join(graded.filter(held_out), "doc_id").groupBy("grade").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
     kept = {r.grade: r.kept for r in rows}
     assert kept[2] > 0.95 and kept[0] < 0.3 and kept[1] < 0.4
-    assert quality_classifier.score(odd_docs, model).count() == 9
+    odd = quality_classifier.score(odd_docs, model).collect()
+    assert len(odd) == 9 and not any(r.kept for r in odd if r.doc_id in (1, 2, 3))
     assert quality_classifier.score(odd_docs.limit(0), model).count() == 0
 
 

@@ -66,3 +66,8 @@ def test_cuts_waste_little():
     for length in range(1, 5000, 7):
         pieces = list(packing.piece_lengths(length))
         assert sum(pieces) == length and len(pieces) <= length // packing.CAPACITY + 4
+
+
+def test_a_very_long_run_of_spaces_is_packed(make_docs, ranks_path):
+    packed = packing.pack(make_docs("a" + " " * 1_000_000 + "b"), ranks_path).collect()
+    assert sum(r.length for r in packed) == packed[0].doc_tokens > 3
