@@ -34,6 +34,8 @@ from fleetspark.operators.joins import fits_broadcast
 MIN_REVISIT_BYTES = 1_000
 #: Compressed bytes from which a task starts its next archive, and those that are read at once.
 ARCHIVE_BYTES, RANGE_BYTES = 1 << 30, 4 << 20
+#: Tasks that read archives at once, if there are so many ranges.
+MAX_TASKS = 10_000
 #: Payloads with copies (about 50 bytes each) that are sent to the pages; more are joined by a shuffle.
 MAX_BROADCAST = 200_000
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -189,5 +191,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     at += length
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    located = archives.select(F.explode(F.arrow_udf(locate, "array<struct<path:string,start:bigint,lengths:array<bigint>>>")("path")).alias("at")).select("at.*")
-    return located.repartition("path", "start").mapInArrow(read, _RECORD)
+    located = archives.select(F.explode(F.arrow_udf(locate, "array<struct<path:string,start:bigint,lengths:array<bigint>>>")("path")).alias("at")).select("at.*").checkpoint()
+    # Rows this small would be put into one task, but each of them stands for megabytes.
+    tasks = max(1, min(located.count(), MAX_TASKS))
+    return located.repartition(tasks, "path", "start").mapInArrow(read, _RECORD)
