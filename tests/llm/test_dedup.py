@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import xxhash
-from pyspark.sql import functions as F
 
 from fleetspark.llm import line_dedup, simhash, substring_dedup
 from fleetspark.llm.components import connected_components
