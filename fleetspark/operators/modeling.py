@@ -17,11 +17,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numeric import nan_to_null
+from fleetspark.operators import boosting
 from fleetspark.operators import stats as S
 from fleetspark.operators.evaluation import regression_metrics
 from fleetspark.operators.ranking import global_rank
@@ -237,7 +238,7 @@ def build_estimator(algorithm: str, task: ModelTask):
         return RandomForestRegressor(labelCol="label", seed=SEED, featureSubsetStrategy="all", maxBins=64,
                                      cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024, **task.forest)
     if algorithm == "boosted":
-        return GBTRegressor(labelCol="label", seed=SEED, checkpointInterval=10, maxBins=64, **task.boosted)
+        return boosting.BoostedTreesRegressor(seed=SEED, **task.boosted)
     raise ValueError(algorithm)
 
 

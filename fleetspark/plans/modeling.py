@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numeric import nan_to_null, round_half_even
+from fleetspark.operators import boosting
 from fleetspark.operators import features as FE
 from fleetspark.operators import modeling as M
 from fleetspark.operators import stats as S
@@ -396,20 +397,32 @@ def cross_validate(spark: SparkSession, data_dir: str, tasks=None) -> DataFrame:
         steps, fitted = M.fit_preprocessing(rows.where(F.col("fold") != fold), task, numeric, categorical)
         return fitted, steps.transform(rows.where(F.col("fold") == fold)).select("features", "label")
 
-    def measure(task: M.ModelTask, fold: int, algorithm: str) -> None:
-        train, held = inputs[task.target, fold]
-        error = M.build_estimator(algorithm, task).fit(train).transform(held).agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"))
+    def measure(model, task: M.ModelTask, fold: int, algorithm: str) -> None:
+        error = model.transform(inputs[task.target, fold][1]).agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"))
         write_table(error.select(F.lit(task.target).alias("target"), F.lit(algorithm).alias("algorithm"), "mae"),
                     spark, *step(task, fold, algorithm))
 
+    def fit(task: M.ModelTask, fold: int, algorithm: str) -> None:
+        measure(M.build_estimator(algorithm, task).fit(inputs[task.target, fold][0]), task, fold, algorithm)
+
+    def boost(fits: list) -> None:
+        """All boosted fits grow together: a job for each level of a tree serves every fold and target."""
+        settings = [boosting.Settings(seed=M.SEED, **task.boosted) for task, _, _ in fits]
+        for model, step_of in zip(boosting.fit_together([inputs[t.target, k][0] for t, k, _ in fits], settings), fits):
+            measure(model, *step_of)
+
     # The slowest fits start first.
     fits = [(t, k, a) for a in reversed(M.ALGORITHMS) for t in tasks for k in range(FOLDS)]
     missing = [fit for fit in fits if not output_exists(spark, *step(*fit))]
+    boosted = [fit for fit in missing if fit[2] == "boosted"]
     with ThreadPoolExecutor(max_workers=8) as pool:
         prepared = dict(zip([t.target for t in tasks], pool.map(prepare, tasks)))
         folds = [(t, k) for t in tasks for k in range(FOLDS) if any((t, k) == fit[:2] for fit in missing)]
         inputs = dict(zip([(t.target, k) for t, k in folds], pool.map(lambda fold: features(*fold), folds)))
-        list(pool.map(lambda fit: measure(*fit), missing))
+        running = [pool.submit(boost, boosted)] if boosted else []
+        running += [pool.submit(fit, *each) for each in missing if each[2] != "boosted"]
+        for done in running:
+            done.result()
     for train, _ in inputs.values():
         train.unpersist()
     errors = spark.read.parquet(*[latest_version(spark, *step(*fit)) for fit in fits])

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.driver.memory": "8g",
+    # Halves the time of small Python jobs, of which boosting runs many.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

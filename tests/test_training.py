@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators import boosting
 from fleetspark.operators import modeling as M
 from fleetspark.plans import modeling as PM
 
@@ -74,6 +75,8 @@ def test_results_follow_the_input_files(spark, battery_dir, monkeypatch):
 
 def test_stopped_cross_validation_goes_on_with_missing_fits(spark, battery_dir, monkeypatch):
     fits, build = [], M.build_estimator
+    grown, grow = [], boosting.fit_together
+    monkeypatch.setattr(boosting, "fit_together", lambda frames, settings: grown.append(len(frames)) or grow(frames, settings))
 
     def stop_at_forests(algorithm, task):
         if algorithm == "forest":
@@ -88,3 +91,4 @@ def test_stopped_cross_validation_goes_on_with_missing_fits(spark, battery_dir,
     rows = PM.cross_validate(spark, battery_dir, [TASK]).collect()
     assert {r.algorithm for r in rows} == set(M.ALGORITHMS) and all(r.cv_mae_mean >= 0 for r in rows)
     assert "boosted" not in fits and fits.count("forest") == 5
+    assert grown == [5]  # all folds together, and only before the stop
