@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
-Two copies of a licence differ in case, punctuation, spelling variants and the
-copyright line. Texts are brought into a canonical form without these, and the digest
+Two copies of a licence differ in case, punctuation, spelling variants, line breaks and
+the copyright notice. Texts are brought into a canonical form without these, and the digest
 of a whole text is looked up among the digests of known licences with a hash join: no
 pattern matching, and a near miss is no match.
 
@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from fleetspark.operators.joins import fits_broadcast
 
 #: Variant and canonical spelling, after lower-casing.
-SPELLINGS = {"licenc": "licens", "merchantib": "merchantab", "(c)": "copyright", "©": "copyright", "&": "and"}
+SPELLINGS = {"licenc": "licens", "merchantib": "merchantab", "&": "and"}
+#: Words that the text after a copyright notice begins with, if no blank line ends the notice.
+OPENINGS = ("permission", "redistribution", "everyone", "this", "licensed", "released", "distributed", r"use\s+of", "spdx")
+#: "Copyright" with a mark, a year or a placeholder for one, or a mark with a year, up to the end of
+#: its paragraph or an opening word: the same words however the lines are wrapped.
+NOTICE = (r"(?s)(?:copyright\s*(?:\(c\)|©|[<\[{]?(?:\d{4}|yyyy|year))|(?:\(c\)|©)\s*\d{4})"
+          r".*?(?=\n[^\p{L}\p{N}\n]*\n|\b(?:" + "|".join(OPENINGS) + r")\b|\z)")
 #: Characters that don't count, white space within lines included.
-IGNORED = " \t\r\u00a0.,;:!?\"'`()[]{}<>*#/\\|_=-–—‘’“”"
+IGNORED = " \t\r\f\v\u00a0.,;:!?\"'`()[]{}<>*#/\\|_=-–—‘’“”"
 
 #: Ends the terms of some licences; instructions for use follow.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
@@ -29,17 +35,24 @@ END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 MAX_BROADCAST = 100_000
 
 
-def canonical_lines(text: Column) -> Column:
-    """A text's lines in canonical form, without blank and copyright lines."""
-    plain = F.lower(text)
+def canonical(text: Column) -> Column:
+    """A lower-cased text in canonical form; line breaks stay."""
     for variant, spelling in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(variant), F.lit(spelling))
-    lines = F.split(F.translate(plain, IGNORED, ""), "\n")
-    return F.filter(lines, lambda line: (line != "") & ~line.startswith("copyright") & ~line.startswith("allrightsreserved"))
+        text = F.replace(text, F.lit(variant), F.lit(spelling))
+    return F.translate(text, IGNORED, "")
+
+
+def canonical_lines(text: Column) -> Column:
+    """A text's lines in canonical form, without blank ones."""
+    return F.filter(F.split(canonical(F.lower(text)), "\n"), lambda line: line != "")
 
 
-def whole_digest(lines: Column) -> Column:
-    return F.md5(F.array_join(lines, ""))
+def canonical_whole(text: Column, lines: Column) -> Column:
+    """A whole text in canonical form, without line breaks, copyright notices and reserved rights."""
+    plain = F.lower(text)
+    noted = plain.contains("copyright") | plain.contains("(c)") | plain.contains("©") | plain.contains("reserved")
+    bare = F.regexp_replace(F.regexp_replace(plain, NOTICE, " "), r"all\s+rights\s+reserved", " ")
+    return F.when(noted, F.replace(canonical(bare), F.lit("\n"), F.lit(""))).otherwise(F.array_join(lines, ""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -61,13 +74,13 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     Null and blank texts match nothing, nor do known texts that are blank in canonical
     form. Repeated rows each count towards the matches of their id. An empty table
     gives an empty result; other columns are ignored."""
-    digests = (known.select("licence", canonical_lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
-               .select("licence", whole_digest(F.col("lines")).alias("digest")).distinct())
+    whole = canonical_whole(F.col("text"), canonical_lines(F.col("text")))
+    digests = known.select("licence", whole.alias("whole")).filter("whole != ''").select("licence", F.md5("whole").alias("digest")).distinct()
     digests = digests.checkpoint()
     if fits_broadcast(digests, MAX_BROADCAST):
         digests = F.broadcast(digests)
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    units = F.concat(F.array(F.struct(whole_digest(F.col("lines")).alias("digest"), F.lit(True).alias("is_whole_document"))),
+    lines = docs.select("doc_id", "text", canonical_lines(F.col("text")).alias("lines"))
+    units = F.concat(F.array(F.struct(F.md5(canonical_whole(F.col("text"), F.col("lines"))).alias("digest"), F.lit(True).alias("is_whole_document"))),
                      F.when(F.size("lines") > 1, F.transform("lines", lambda line: F.struct(F.md5(line).alias("digest"), F.lit(False).alias("is_whole_document"))))
                      .otherwise(F.array()))
     found = lines.select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*").join(digests, "digest")

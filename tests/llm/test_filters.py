@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -133,6 +135,30 @@ def test_common_licences_are_known(spark, make_docs):
     assert found == {(i, name, True) for i, name in enumerate(names)} | {(len(names), "GPL-2.0-only", False)}
 
 
+def wrap_anew(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in re.split(r"\n\s*\n", text))
+
+
+def test_licences_match_however_they_are_wrapped(spark, make_docs):
+    known = licence_scan.known_licences(spark)
+    full = [(r.licence, r.text) for r in known.collect() if len(r.text) > 500]
+    widths = [*range(60, 101), 10**6]
+    docs = make_docs(*((i * 1000 + w % 999, wrap_anew(text, w)) for i, (_, text) in enumerate(full) for w in widths))
+    found = {(r.doc_id, r.licence) for r in licence_scan.find_licences(docs, known).filter("is_whole_document").collect()}
+    assert {(i * 1000 + w % 999, licence) for i, (licence, _) in enumerate(full) for w in widths} <= found
+
+
+def test_licence_without_a_clause_or_blank_lines(spark, make_docs):
+    known = licence_scan.known_licences(spark)
+    full = {r.licence: r.text for r in known.collect() if len(r.text) > 500}
+    apache, mit = full["Apache-2.0"], full["MIT"].replace("<year> <copyright holders>", "2001, 2004 Some One\nCopyright 2009 Another")
+    start, end = apache.index("(c) You must retain"), apache.index("(d) If the Work")
+    header = "// Copyright (c) 2020 Some One\n// A module.\n// SPDX-License-Identifier: MIT\nint a;"
+    docs = make_docs(apache, apache[:start] + apache[end:], re.sub(r"\n+", "\n", mit), header)
+    found = {(r.doc_id, r.licence, r.is_whole_document) for r in licence_scan.find_licences(docs, known).collect()}
+    assert found == {(0, "Apache-2.0", True), (2, "MIT", True), (3, "MIT", False)}
+
+
 def test_forest_tells_secrets_from_harmless_strings(spark, make_docs, odd_docs):
     # All strings here are made up for the test.
     rng = random.Random(3)
