@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Long runs of letters, digits and base64 characters are candidates. Most are harmless:
+Long runs of letters, digits and base64 characters are candidates. So is whatever is
+assigned to a credential word or stands as a password in a URL, at any length. Most are harmless:
 hashes of files, identifiers, long words. A random forest tells them apart by length,
 transitions between character classes, how much of the string dictionary words cover,
 the path it comes from and the words next to it. It is trained on labelled findings.
@@ -19,28 +20,50 @@ from pyspark.sql import functions as F
 
 MIN_LENGTH = 16
 CANDIDATE = r"[A-Za-z0-9+/_\-]{%d,}" % MIN_LENGTH
+_CREDENTIAL = "(?:key|token|secret|passw|pwd|credential|auth|bearer)"
+#: A value assigned to a credential word in the same word (``password="x"``), the end of the words before an assigned
+#: value (``password =``), such a value, and the password in a URL.
+ASSIGNED = r"(?i)%s[\w\-\"'\]]*[:=]+>?[\"'`]*([^\"'`,;]+)" % _CREDENTIAL
+ASSIGNMENT = r"(?i)%s\S*\s*[:=]+>?$" % _CREDENTIAL
+VALUE = "^[\"'`(]*([^\"'`,;]+)"
+URL_PASSWORD = r"://[^/:@]*:([^/@]+)@"
 #: Words that make up identifiers, paths and placeholders.
 DICTIONARY = ("access", "account", "admin", "api", "client", "config", "data", "default", "demo", "dummy", "example", "file", "http", "image",
               "index", "key", "local", "name", "page", "pass", "password", "path", "placeholder", "sample", "secret", "server", "service",
               "src", "test", "time", "token", "user", "value", "version", "word", "your")
 #: Words before a string that announce a credential, and ones that announce a harmless string.
-CREDENTIAL_WORDS = "(?i)(key|token|secret|passw|pwd|credential|auth|bearer)"
+CREDENTIAL_WORDS = "(?i)" + _CREDENTIAL
 HARMLESS_WORDS = "(?i)(sha|md5|hash|checksum|digest|commit|revision|uuid|etag|id\\b|file|path|url)"
 TEST_PATHS = "(?i)(test|example|sample|mock|fixture|doc)"
 #: Labelled findings that the fit uses at most.
 MAX_LABELLED = 50_000
-FEATURES = ("length", "transitions", "digits", "capitals", "hex_only", "dictionary", "credential_before", "harmless_before", "assigned", "quoted", "path_is_test")
+FEATURES = ("length", "transitions", "digits", "capitals", "hex_only", "dictionary", "credential_before", "harmless_before", "assigned", "quoted", "in_url", "path_is_test")
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, before, found, after`` for each candidate word of every text:
     the string, the word it stands in with the two words before it, and the next word."""
     words = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"[ \t\n\x0B\f\r]+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= MIN_LENGTH) & F.get("words", i).rlike(CANDIDATE))
+    ahead = lambda i: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+
+    def is_candidate(i: Column) -> Column:
+        word, previous = F.get("words", i), F.get("words", i - 1)
+        return (((F.length(word) >= MIN_LENGTH) & word.rlike(CANDIDATE))
+                | ((word.contains("=") | word.contains(":")) & (word.rlike(ASSIGNED) | word.rlike(URL_PASSWORD)))
+                | (previous.rlike("[:=]>?$") & ahead(i).rlike(ASSIGNMENT)))
+
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), is_candidate)
     spots = words.filter("words is not null").select("doc_id", "path", F.explode(F.transform(at, lambda i: F.struct(
-        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("ahead"), F.get("words", i).alias("word"),
+        ahead(i).alias("ahead"), F.get("words", i).alias("word"),
         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))).alias("spot")).select("doc_id", "path", "spot.*")
-    strings = spots.select("*", F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))).alias("found"))
+    of_word = lambda pattern, group: F.regexp_extract_all("word", F.lit(pattern), F.lit(group))
+    after_assignment = F.when(F.col("ahead").rlike(ASSIGNMENT), F.array(F.regexp_extract("word", VALUE, 1))).otherwise(F.array())
+    in_url = of_word(URL_PASSWORD, 1)
+    values = F.when(F.size(in_url) > 0, in_url).otherwise(F.concat(of_word(ASSIGNED, 1), after_assignment))
+    spots = spots.withColumn("values", F.filter(values, lambda value: value != ""))
+    # A long run within an assigned value is part of that value.
+    runs = F.filter(of_word(CANDIDATE, 0), lambda run: ~F.exists("values", lambda value: value.contains(run)))
+    strings = spots.select("*", F.explode(F.array_distinct(F.concat("values", runs))).alias("found"))
     return strings.select("doc_id", "path", F.concat_ws(" ", "ahead", F.expr("left(word, instr(word, found) - 1)")).alias("before"), "found", "after")
 
 
@@ -59,6 +82,7 @@ def _features(findings: DataFrame) -> DataFrame:
         "harmless_before": before.rlike(HARMLESS_WORDS),
         "assigned": before.rlike("[=:]\\W*$"),
         "quoted": before.rlike("[\"'`]$"),
+        "in_url": before.rlike("://[^/]*:$"),
         "path_is_test": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)),
     }
     return findings.withColumn("features", F.struct(*(values[name].cast("double").alias(name) for name in FEATURES))).select("*", "features.*").drop("features")

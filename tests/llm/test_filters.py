@@ -159,6 +159,13 @@ def test_licence_without_a_clause_or_blank_lines(spark, make_docs):
     assert found == {(0, "Apache-2.0", True), (2, "MIT", True), (3, "MIT", False)}
 
 
+def test_short_credentials_are_candidates(make_docs):
+    # All credentials here are made up for the test.
+    docs = make_docs('set password = "Tr0ub4dor&3" now', "my pwd:x9!k,", "see postgres://user:s3cret@host/db for it", "my token='abcdefghij-klmnopqrst.1'", "a time: noon, a = b")
+    found = {(r.doc_id, r.found, r.before) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(0, "Tr0ub4dor&3", 'password = "'), (1, "x9!k", "my pwd:"), (2, "s3cret", "see postgres://user:"), (3, "abcdefghij-klmnopqrst.1", "my token='")}
+
+
 def test_forest_tells_secrets_from_harmless_strings(spark, make_docs, odd_docs):
     # All strings here are made up for the test.
     rng = random.Random(3)
