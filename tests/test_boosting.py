@@ -56,6 +56,7 @@ def test_models_grown_together_equal_those_grown_alone(frames):
 
 def test_rows_spread_over_tasks_give_the_same_model(frames, monkeypatch):
     one = predict(B.fit_together(frames, [SETTINGS] * 2)[0], frames[0])
+    monkeypatch.setattr(B, "LOCAL_VALUES", 0)
     monkeypatch.setattr(B, "ROWS_PER_PARTITION", 250)
     spread = [f.repartition(3).checkpoint() for f in frames]
     assert predict(B.fit_together(spread, [SETTINGS] * 2)[0], frames[0]) == pytest.approx(one)
