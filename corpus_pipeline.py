@@ -46,9 +46,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
+    """The training sequences: each piece of every document with its token ids and its place."""
     ensure_checkpoint_dir(spark)
-    return packing.pack(docs, default_ranks())
+    return packing.pack(docs, default_ranks(), with_ids=True)
 
 
 STAGES = [

@@ -143,12 +143,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return full.select(*columns).union(rest.select(*columns))
 
 
-def pack(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Where every piece of every document goes: doc_id, start, length, ids_crc32 (of
     the piece's ids, to check what is later read), doc_tokens, sequence_id, offset.
 
     Repeated rows are packed once each; an empty table gives none; other columns are
-    ignored. The ids themselves stay behind: only these few numbers are sorted."""
+    ignored. The ids themselves stay behind, so that only these few numbers are sorted,
+    unless ``with_ids`` asks for them: as a last column ``ids`` (binary, little-endian
+    unsigned 32-bit), which in order of ``offset`` are the sequence."""
     pieces = cut_documents(docs, ranks_path, capacity)
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return assign_sequences(pieces.checkpoint(), capacity)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *["ids"] * with_ids)
+    packed = assign_sequences(pieces.checkpoint(), capacity)
+    return packed.select(*(c for c in packed.columns if c != "ids"), "ids") if with_ids else packed

@@ -2,7 +2,11 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from fleetspark.llm import packing
+from fleetspark.llm.jobs import default_ranks
 
 
 def test_stages_from_documents_to_sequences(spark, tmp_path):
@@ -30,4 +34,12 @@ def test_stages_from_documents_to_sequences(spark, tmp_path):
         if name == "decontamination":
             assert set(before) - set(after) == {301}
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    sequences, documents = {}, {}
+    for r in packed.orderBy("sequence_id", "offset").collect():
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + r.ids
+        assert len(sequences[r.sequence_id]) == 4 * (r.offset + r.length) <= 4 * packing.CAPACITY
+        documents.setdefault(r.doc_id, {})[r.start] = bytes(r.ids)
+    for r in kept.collect():
+        ids = np.frombuffer(b"".join(part for _, part in sorted(documents[r.doc_id].items())), "<u4")
+        assert ids.tolist() == [*packing.token_ids(r.text, default_ranks()), packing.END_OF_TEXT]
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in kept.collect()}
