@@ -15,11 +15,19 @@ from fleetspark.sources.storage import ensure_checkpoint_dir, write_table
 
 
 def _distinct_values(df: DataFrame) -> DataFrame:
-    """``column_name, filled, distinct_count`` from one grouping of all columns' values."""
-    key = lambda c, kind: (nan_to_null(F.col(c)) + 0.0).cast("string") if kind == "double" else F.col(c).cast("string")
-    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), key(c, kind).alias("value")) for c, kind in df.dtypes))).alias("cell")
-    values = df.select(cells).select("cell.*").groupBy("column_name", "value").agg(F.count("value").alias("n"))
-    return values.groupBy("column_name").agg(F.sum("n").alias("filled"), F.count("value").alias("distinct_count"))
+    """``column_name, filled, distinct_count`` from a grouping of all columns' values for each
+    type. Numbers are grouped as numbers: as text they take several times as long."""
+    names = F.array(*map(F.lit, df.columns))
+    value = {"double": lambda c: nan_to_null(F.col(c)) + 0.0, "bigint": F.col}
+    as_text = lambda c: F.col(c).cast("string")
+    by_kind: dict[str, list] = {}
+    for at, (c, kind) in enumerate(df.dtypes):
+        by_kind.setdefault(kind if kind in value else "text", []).append(F.struct(F.lit(at).alias("at"), value.get(kind, as_text)(c).alias("value")))
+    counts = []
+    for cells in by_kind.values():
+        values = df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull()).groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(values.groupBy("at").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_count")))
+    return reduce(DataFrame.unionByName, counts).select(names[F.col("at")].alias("column_name"), "filled", "distinct_count")
 
 
 def import_table(spark: SparkSession, csv_dir: str, key: str) -> DataFrame:
