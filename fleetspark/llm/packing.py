@@ -148,10 +148,14 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, with_ids: b
     the piece's ids, to check what is later read), doc_tokens, sequence_id, offset.
 
     Repeated rows are packed once each; an empty table gives none; other columns are
-    ignored. The ids themselves stay behind, so that only these few numbers are sorted,
-    unless ``with_ids`` asks for them: as a last column ``ids`` (binary, little-endian
-    unsigned 32-bit), which in order of ``offset`` are the sequence."""
-    pieces = cut_documents(docs, ranks_path, capacity)
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *["ids"] * with_ids)
-    packed = assign_sequences(pieces.checkpoint(), capacity)
-    return packed.select(*(c for c in packed.columns if c != "ids"), "ids") if with_ids else packed
+    ignored. Only these few numbers are sorted. ``with_ids`` then joins the ids themselves
+    to them: a last column ``ids`` (binary, little-endian unsigned 32-bit), which in order
+    of ``offset`` are the sequence."""
+    pieces = cut_documents(docs, ranks_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    numbers = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    if not with_ids:
+        return assign_sequences(pieces.select(*numbers).checkpoint(), capacity)
+    # Stored with the piece, as a document's id may be null or repeat.
+    pieces = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    packed = assign_sequences(pieces.select(*numbers, "piece"), capacity)
+    return packed.join(pieces.select("piece", "ids"), "piece").drop("piece")

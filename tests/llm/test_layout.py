@@ -62,6 +62,15 @@ def test_sequences_are_gapless_and_nearly_full(corpus, odd_docs, ranks_path):
     assert packing.pack(odd_docs.limit(0), ranks_path).count() == 0
 
 
+def test_ids_join_their_pieces_and_are_not_sorted(odd_docs, ranks_path, monkeypatch):
+    assign, sorted_columns = packing.assign_sequences, []
+    monkeypatch.setattr(packing, "assign_sequences", lambda pieces, capacity: sorted_columns.extend(pieces.columns) or assign(pieces, capacity))
+    numbers, with_ids = packing.pack(odd_docs, ranks_path), packing.pack(odd_docs, ranks_path, with_ids=True)
+    assert sorted_columns and "ids" not in sorted_columns and with_ids.columns == [*numbers.columns, "ids"]
+    rows = with_ids.collect()
+    assert len(rows) == numbers.count() and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_cuts_waste_little():
     for length in range(1, 5000, 7):
         pieces = list(packing.piece_lengths(length))
