@@ -46,6 +46,23 @@ def test_best_split_equals_brute_force():
     assert found["left"][0] == pytest.approx(residual[bins[:, best[0]] <= best[1]].mean())
 
 
+def test_sums_of_indicators_and_of_rows_taken():
+    rng = np.random.default_rng(4)
+    bins = np.asfortranarray(np.stack([rng.integers(0, 6, 300), rng.random(300) < 0.1, rng.random(300) < 0.9], axis=1).astype(np.uint8))
+    node, residual = rng.integers(0, 4, 300), rng.normal(size=300)
+    expected = np.zeros((2, 4, 3, B.MAX_BINS))
+    for row, k, r in zip(bins, node, residual):
+        for f, b in enumerate(row):
+            expected[:, k, f, b] += r, 1
+    assert B.sum_bins(bins, node, residual, 4) == pytest.approx(expected)
+    some = np.arange(0, 300, 2)
+    taken = B.take_rows(bins, some)
+    assert (taken == bins[some]).all() and taken[:, 0].flags.c_contiguous
+    sample = B._Sample(bins, residual)
+    sample.descend(np.array([0]), np.array([2]))
+    assert sample.sums == pytest.approx(B.sum_bins(bins, (bins[:, 0] > 2).astype(int), residual, 2))
+
+
 def test_models_grown_together_equal_those_grown_alone(frames):
     together = B.fit_together(frames, [SETTINGS, B.Settings(maxIter=5, maxDepth=1, stepSize=1.0)])
     alone = B.fit_together(frames[:1], [SETTINGS])[0]

@@ -50,6 +50,13 @@ def test_tree_equals_brute_force(depth, least):
     assert R._values(tree, bins.T) == pytest.approx(slow_tree(bins, y, weight, depth, least))
 
 
+def test_indicators_are_split_like_other_features():
+    rng = np.random.default_rng(8)
+    bins, y, weight = (rng.random((5, 150)) < 0.3).astype(np.uint8), rng.normal(size=150), rng.integers(1, 4, 150).astype(float)
+    bins[0] = rng.integers(0, 9, 150)
+    assert R._values(R.grow(bins, y, weight, 6, 4), bins.T) == pytest.approx(slow_tree(bins, y, weight, 6, 4))
+
+
 def test_large_nodes_are_split_over_all_tasks(frame, monkeypatch):
     settings = R.Settings(numTrees=10, maxDepth=9, minInstancesPerNode=2)
     alone = R.fit_forest(frame, settings)
