@@ -63,6 +63,30 @@ def test_sums_of_indicators_and_of_rows_taken():
     assert sample.sums == pytest.approx(B.sum_bins(bins, (bins[:, 0] > 2).astype(int), residual, 2))
 
 
+def test_indicators_of_one_category_share_a_column():
+    rng = np.random.default_rng(6)
+    category, other = rng.integers(0, 5, 400), rng.integers(0, 3, 400)
+    bins = np.stack([rng.integers(0, 9, 400), *(category == k for k in range(5)), *(other == k for k in range(3))]).astype(np.uint8)
+    columns, residual = B.Columns.share(bins), rng.normal(size=400)
+    assert [m.tolist() for m in columns.members] == [[0], [1, 2, 3, 4, 5], [6, 7, 8]]
+    node, shared = rng.integers(0, 2, 400), columns.fill(bins).T
+    assert columns.by_feature(B.sum_bins(shared, node, residual, 2)) == pytest.approx(B.sum_bins(bins.T, node, residual, 2))
+    sample = B._Sample(shared, residual, columns)
+    sample.descend(np.array([4]), np.array([0]))
+    assert (sample.node == bins[4]).all()
+    sample.descend(np.array([0, 7]), np.array([3, 0]))
+    assert (sample.node == np.where(bins[4], 2 + bins[7], bins[0] > 3)).all()
+
+
+def test_a_table_wide_with_indicators_is_grown_in_one_task(spark, monkeypatch):
+    rows = [(Vectors.dense(*(float(i % 40 == k) for k in range(40))), float(i % 40 > 20)) for i in range(400)]
+    monkeypatch.setattr(B, "LOCAL_VALUES", 400 * 8)
+    monkeypatch.setattr(B, "_grow_in_jobs", None)
+    frame = spark.createDataFrame(rows, ["features", "label"])
+    model = B.fit_together([frame], [B.Settings(maxIter=1, maxDepth=1, stepSize=1.0)])[0]
+    assert model.numFeatures == 40
+
+
 def test_models_grown_together_equal_those_grown_alone(frames):
     together = B.fit_together(frames, [SETTINGS, B.Settings(maxIter=5, maxDepth=1, stepSize=1.0)])
     alone = B.fit_together(frames[:1], [SETTINGS])[0]

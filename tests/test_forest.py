@@ -57,6 +57,13 @@ def test_indicators_are_split_like_other_features():
     assert R._values(R.grow(bins, y, weight, 6, 4), bins.T) == pytest.approx(slow_tree(bins, y, weight, 6, 4))
 
 
+def test_indicators_of_one_category_are_split_like_other_features():
+    rng = np.random.default_rng(9)
+    category, y, weight = rng.integers(0, 6, 150), rng.normal(size=150), rng.integers(1, 4, 150).astype(float)
+    bins = np.stack([*(category == k for k in range(6)), rng.integers(0, 9, 150)]).astype(np.uint8)
+    assert R._values(R.grow(bins, y, weight, 5, 4), bins.T) == pytest.approx(slow_tree(bins, y, weight, 5, 4))
+
+
 def test_large_nodes_are_split_over_all_tasks(frame, monkeypatch):
     settings = R.Settings(numTrees=10, maxDepth=9, minInstancesPerNode=2)
     alone = R.fit_forest(frame, settings)
