@@ -63,6 +63,27 @@ def test_sums_of_indicators_and_of_rows_taken():
     assert sample.sums == pytest.approx(B.sum_bins(bins, (bins[:, 0] > 2).astype(int), residual, 2))
 
 
+def test_sums_of_paired_features():
+    rng = np.random.default_rng(7)
+    bins = np.asfortranarray(rng.integers(0, B.MAX_BINS, (9000, 3)).astype(np.uint8))
+    node, residual = rng.integers(0, 2, 9000), rng.normal(size=9000)
+    assert B.sum_pairs(B.pair_up(bins), node, residual, 2, 3) == pytest.approx(B.sum_bins(bins, node, residual, 2))
+
+
+def test_trees_grown_in_one_task_step_towards_what_is_left():
+    """Each tree is fitted to the labels less what all trees before it predict, for drawn rows and others."""
+    rng = np.random.default_rng(10)
+    bins = np.asfortranarray(rng.integers(0, 5, (6000, 3)).astype(np.uint8))
+    labels = np.where(bins[:, 0] > 2, 4.0, bins[:, 1])
+    settings = B.Settings(maxIter=8, maxDepth=4, stepSize=0.5, subsamplingRate=0.7)
+    predicted = np.zeros(len(labels))
+    for number, tree in enumerate(B._grow_alone([(0, bins, labels, np.zeros(len(labels)))], {0: settings})):
+        drawn = B._drawn(settings, number, 0, 0, len(labels))
+        assert tree.value[0] == pytest.approx((labels - predicted)[drawn].mean())
+        predicted += settings.stepSize * tree.value[B.find_leaves(tree.feature, tree.split, bins, settings.maxDepth)]
+    assert np.abs(labels - predicted).max() < 0.1
+
+
 def test_indicators_of_one_category_share_a_column():
     rng = np.random.default_rng(6)
     category, other = rng.integers(0, 5, 400), rng.integers(0, 3, 400)

@@ -64,6 +64,22 @@ def test_indicators_of_one_category_are_split_like_other_features():
     assert R._values(R.grow(bins, y, weight, 5, 4), bins.T) == pytest.approx(slow_tree(bins, y, weight, 5, 4))
 
 
+def test_nodes_split_in_parts_and_idle_rows_left_out_give_the_same_tree(monkeypatch):
+    rng = np.random.default_rng(11)
+    bins, y, weight = rng.integers(0, 40, (4, 3000)).astype(np.uint8), rng.normal(size=3000), rng.integers(1, 4, 3000).astype(float)
+    whole = R._values(R.grow(bins, y, weight, 10, 5), bins.T)
+    monkeypatch.setattr(R, "CELLS", 256)
+    monkeypatch.setattr(R, "IDLE_ROWS", 0)
+    assert R._values(R.grow(bins, y, weight, 10, 5), bins.T) == pytest.approx(whole)
+
+
+def test_a_table_is_shuffled_once_for_each_task_not_for_each_tree(frame, monkeypatch):
+    monkeypatch.setattr(R, "_rows_by_node", None)
+    wide = frame.where("label is not null").crossJoin(frame.sparkSession.range(80))
+    model = R.fit_forest(wide, R.Settings(numTrees=5, maxDepth=8))
+    assert len(model.trees) == 5 and error(model, frame) < 0.1
+
+
 def test_large_nodes_are_split_over_all_tasks(frame, monkeypatch):
     settings = R.Settings(numTrees=10, maxDepth=9, minInstancesPerNode=2)
     alone = R.fit_forest(frame, settings)
